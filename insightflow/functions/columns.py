@@ -115,3 +115,20 @@ def map_values(c: ColumnLike, mapping: Mapping[str, object], lower: bool = True,
 def composite_label(*cols: ColumnLike, sep: str = " ", missing: str = "NA") -> Column:
     """Joins values with a separator, printing a missing value as ``NA``."""
     return F.concat_ws(sep, *[F.coalesce(_col(c).cast("string"), F.lit(missing)) for c in cols])
+
+
+def scaled_sum(c: ColumnLike, scale: int = 0) -> Column:
+    """Exact sum of ``c · 10^scale`` as a decimal integer (values must have at most ``scale`` decimals)."""
+    return F.sum(F.round(_col(c).cast("decimal(38,10)") * F.lit(10 ** scale)).cast("decimal(38,0)"))
+
+
+def half_up_mean(sum_col: str, count_col: str, digits: int = 2, scale: int = 0) -> Column:
+    """Mean rounded half away from zero from an exact scaled sum and a count, with integer division only.
+
+    ``sum_col`` holds ``scaled_sum(x, scale)``; NULL when the count is 0.
+    """
+    unit = 10 ** scale
+    num = f"(2 * abs({sum_col}) * {10 ** digits} + {count_col} * {unit})"
+    den = f"(2 * {count_col} * {unit})"
+    expr = f"CASE WHEN {count_col} > 0 THEN sign({sum_col}) * ({num} div {den}) / {10 ** digits} END"
+    return F.expr(expr).cast("double")
