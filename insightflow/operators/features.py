@@ -7,6 +7,7 @@ subqueries, so no step gathers rows in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -77,10 +78,11 @@ def stratified_split(df: DataFrame, label: str | None, keys: Sequence[str], test
 
     class_counts = bucket_counts.groupBy("__cls").agg(F.sum("__bn").alias("__nc"))
     total = class_counts.select(F.sum("__nc")).scalar()
-    exact = F.lit(test) * F.col("__nc")
+    share = F.lit(Decimal(str(test)))
+    exact = share * F.col("__nc")
     quotas = class_counts.withColumn("__base", F.floor(exact)).withColumn("__frac", exact - F.floor(exact))
     w_frac = Window.orderBy(F.col("__frac").desc(), F.col("__cls").asc())
-    remaining = F.ceil(F.lit(test) * total) - quotas.select(F.sum("__base")).scalar()
+    remaining = F.ceil(share * total) - quotas.select(F.sum("__base")).scalar()
     quotas = quotas.withColumn("__quota", F.col("__base") + F.when(F.row_number().over(w_frac) <= remaining, 1).otherwise(0))
 
     order = [F.col("__h")] + [F.col(c).asc_nulls_first() for c in tiebreak]
