@@ -8,9 +8,10 @@ fields (such as a high-water mark) so that a table and the mark it belongs to co
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -24,19 +25,30 @@ def _log(root: str) -> str:
 def commits(spark: SparkSession, root: str) -> DataFrame | None:
     """All commit records of a published table, or None when nothing was ever committed."""
     try:
-        return spark.read.json(f"{_log(root)}/*")
+        return spark.read.json(f"{_log(root)}/*/part-*")
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return None
         raise
 
 
-def latest_commit(spark: SparkSession, root: str) -> Row | None:
-    """The commit record with the highest version (a one-row read), or None."""
-    log = commits(spark, root)
-    if log is None:
+def latest_commit(spark: SparkSession, root: str) -> dict | None:
+    """The commit record with the highest version, or None.
+
+    Only the file names of the log are listed; the one record with the highest (zero-padded)
+    version is read.
+    """
+    try:
+        names = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                 .option("pathGlobFilter", "part-*").load(_log(root)).select("path"))
+        newest = names.agg(F.max("path").alias("p")).first()["p"]
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return None
+        raise
+    if newest is None:
         return None
-    return log.orderBy(F.col("version").desc()).first()
+    return json.loads(spark.read.text(newest).first()["value"])
 
 
 def current_path(spark: SparkSession, root: str) -> str | None:
@@ -61,14 +73,17 @@ def write_version(df: DataFrame, root: str, fmt: str = "parquet") -> str:
     return path
 
 
-def commit(spark: SparkSession, root: str, data_path: str, **fields) -> int:
-    """Records ``data_path`` as the current version, with any extra scalar fields."""
-    previous = latest_commit(spark, root)
+def commit(spark: SparkSession, root: str, data_path: str, previous: dict | None = None, **fields) -> int:
+    """Records ``data_path`` as the current version, with any extra scalar fields.
+
+    ``previous`` is the commit the new version follows (read again when not given).
+    """
+    previous = previous if previous is not None else latest_commit(spark, root)
     version = 1 if previous is None else int(previous["version"]) + 1
     record = {"version": version, "data_path": data_path,
               "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(), **fields}
-    spark.createDataFrame([Row(**record)]).coalesce(1).write.mode("errorifexists").json(
-        f"{_log(root)}/{version:010d}-{uuid.uuid4().hex[:8]}")
+    line = spark.range(1).select(F.lit(json.dumps(record)).alias("value")).coalesce(1)
+    line.write.mode("errorifexists").text(f"{_log(root)}/{version:010d}-{uuid.uuid4().hex[:8]}")
     return version
 
 

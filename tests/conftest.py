@@ -1,3 +1,4 @@
+import datetime
 import math
 import os
 import tempfile
@@ -58,6 +59,8 @@ def duck(base):
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float) and math.isnan(v):
         return None
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
