@@ -122,6 +122,80 @@ def tree_shap(tree: dict, x: np.ndarray, phi: np.ndarray, scale: float = 1.0) ->
     recurse(0, [], 1.0, 1.0, -1)
 
 
+def _extend_v(path, pz, po, pi):
+    """EXTEND for a batch: z is shared by all rows, o and w are arrays over rows."""
+    path = [[d, z, o, w.copy()] for d, z, o, w in path]
+    depth = len(path)
+    path.append([pi, pz, po, np.full_like(po, 1.0 if depth == 0 else 0.0)])
+    for i in range(depth - 1, -1, -1):
+        path[i + 1][3] = path[i + 1][3] + po * path[i][3] * (i + 1) / (depth + 1)
+        path[i][3] = pz * path[i][3] * (depth - i) / (depth + 1)
+    return path
+
+
+def _unwind_v(path, k):
+    depth = len(path) - 1
+    z, o = path[k][1], path[k][2]
+    nonzero = o != 0
+    o_safe = np.where(nonzero, o, 1.0)
+    path = [[d, zz, oo, w.copy()] for d, zz, oo, w in path]
+    nxt = path[depth][3]
+    for i in range(depth - 1, -1, -1):
+        w_one = nxt * (depth + 1) / ((i + 1) * o_safe)
+        nxt_one = path[i][3] - w_one * z * (depth - i) / (depth + 1)
+        w_zero = path[i][3] * (depth + 1) / (z * (depth - i))
+        path[i][3] = np.where(nonzero, w_one, w_zero)
+        nxt = np.where(nonzero, nxt_one, nxt)
+    for i in range(k, depth):
+        path[i][0], path[i][1], path[i][2] = path[i + 1][0], path[i + 1][1], path[i + 1][2]
+    return path[:depth]
+
+
+def _unwound_sum_v(path, k):
+    depth = len(path) - 1
+    z, o = path[k][1], path[k][2]
+    nonzero = o != 0
+    o_safe = np.where(nonzero, o, 1.0)
+    nxt = path[depth][3]
+    total = np.zeros_like(nxt)
+    for i in range(depth - 1, -1, -1):
+        tmp = nxt * (depth + 1) / ((i + 1) * o_safe)
+        zero_part = path[i][3] / z / ((depth - i) / (depth + 1))
+        total = total + np.where(nonzero, tmp, zero_part)
+        nxt = np.where(nonzero, path[i][3] - tmp * z * (depth - i) / (depth + 1), nxt)
+    return total
+
+
+def tree_shap_batch(tree: dict, xs: np.ndarray, phi: np.ndarray, scale: float = 1.0) -> None:
+    """TreeSHAP of one tree for every row of ``xs`` at once, added (times ``scale``) into ``phi``.
+
+    Every row visits the same nodes; only whether a row follows a branch (the path's one
+    fractions) and the path weights differ, so both are carried as arrays over the batch.
+    """
+    left, right, feat, thr = tree["left"], tree["right"], tree["feature"], tree["threshold"]
+    value, cover = tree["value"], tree["cover"]
+    ones = np.ones(xs.shape[0])
+
+    def recurse(node, path, pz, po, pi):
+        path = _extend_v(path, pz, po, pi)
+        if left[node] < 0:
+            for i in range(1, len(path)):
+                w = _unwound_sum_v(path, i)
+                phi[:, path[i][0]] += scale * w * (path[i][2] - path[i][1]) * value[node]
+            return
+        d = feat[node]
+        goes_left = (xs[:, d] <= thr[node]).astype(np.float64)
+        iz, io = 1.0, ones
+        k = next((i for i in range(1, len(path)) if path[i][0] == d), None)
+        if k is not None:
+            iz, io = path[k][1], path[k][2]
+            path = _unwind_v(path, k)
+        recurse(left[node], path, iz * cover[left[node]] / cover[node], io * goes_left, d)
+        recurse(right[node], path, iz * cover[right[node]] / cover[node], io * (1.0 - goes_left), d)
+
+    recurse(0, [], 1.0, ones, -1)
+
+
 def ensemble_shap(df: DataFrame, model, features: Sequence[str], keys: Sequence[str], output_scale: float = 2.0
                   ) -> DataFrame:
     """One row per input row and feature: value, contribution and base value on the model's log-odds.
@@ -144,9 +218,8 @@ def ensemble_shap(df: DataFrame, model, features: Sequence[str], keys: Sequence[
         for pdf in batches:
             xs = pdf[feats].to_numpy(dtype=np.float64)
             phis = np.zeros_like(xs)
-            for r in range(xs.shape[0]):
-                for t, w in zip(tree_list, tree_weights):
-                    tree_shap(t, xs[r], phis[r], output_scale * w)
+            for t, w in zip(tree_list, tree_weights):
+                tree_shap_batch(t, xs, phis, output_scale * w)
             m = len(feats)
             out = {k: np.repeat(pdf[k].to_numpy(), m) for k in keys}
             out["feature"] = np.tile(np.array(feats, dtype=object), len(pdf))

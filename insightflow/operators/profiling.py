@@ -124,28 +124,24 @@ def quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], exact:
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair (diagonal included) over rows where both values are present.
 
-    NULL when fewer than two such rows or either column is constant over them. Each unordered pair
-    is aggregated once (``regr_*`` skip rows with a NULL on either side) and mirrored, so r(x, y)
-    equals r(y, x) exactly.
+    NULL when fewer than two such rows or either column is constant over them. Every row emits one
+    cell per unordered pair; four ``regr_*`` aggregates per pair (which skip a NULL on either side)
+    are combined map-side, and each result is mirrored so r(x, y) equals r(y, x) exactly.
     """
-    data = df.select(*[F.nanvl(F.col(f"`{c}`").cast("double"), F.lit(None).cast("double")).alias(f"__c{i}")
-                       for i, c in enumerate(cols)])
-    aggs = []
-    for i in range(len(cols)):
-        for j in range(i, len(cols)):
-            y, x = F.col(f"__c{j}"), F.col(f"__c{i}")
-            aggs += [F.regr_count(y, x).alias(f"n_{i}_{j}"), F.regr_sxx(y, x).alias(f"sxx_{i}_{j}"),
-                     F.regr_syy(y, x).alias(f"syy_{i}_{j}"), F.regr_sxy(y, x).alias(f"sxy_{i}_{j}")]
-    row = data.agg(*aggs)
-    specs = []
-    for i, cx in enumerate(cols):
-        for j, cy in enumerate(cols):
-            a, b = min(i, j), max(i, j)
-            n, sxx, syy, sxy = (F.col(f"{k}_{a}_{b}") for k in ("n", "sxx", "syy", "sxy"))
-            valid = (n >= 2) & (sxx > 0) & (syy > 0)
-            r = F.lit(1.0) if i == j else F.least(F.lit(1.0), F.greatest(F.lit(-1.0), sxy / F.sqrt(sxx * syy)))
-            specs.append({"x": F.lit(cx), "y": F.lit(cy), "r": F.when(valid, r).cast("double")})
-    return _long(row, specs)
+    values = [F.nanvl(F.col(f"`{c}`").cast("double"), F.lit(None).cast("double")) for c in cols]
+    cells = [F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), values[i].alias("x"), values[j].alias("y"))
+             for i in range(len(cols)) for j in range(i, len(cols))]
+    long = df.select(F.inline(F.array(*cells)))
+    sums = long.groupBy("i", "j").agg(F.regr_count("y", "x").alias("n"), F.regr_sxx("y", "x").alias("sxx"),
+                                      F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy"))
+    valid = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    r = F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(
+        F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))))
+    names = F.array(*[F.lit(c) for c in cols])
+    pairs = sums.select("i", "j", F.when(valid, r).cast("double").alias("r"))
+    both = pairs.select(F.explode(F.array_distinct(F.array(F.array("i", "j"), F.array("j", "i")))).alias("ij"), "r")
+    return both.select(F.element_at(names, F.col("ij")[0] + 1).alias("x"), F.element_at(names, F.col("ij")[1] + 1).alias("y"),
+                       "r")
 
 
 def class_balance(df: DataFrame, col: str) -> DataFrame:

@@ -94,3 +94,22 @@ def test_forest_scores_are_probabilities(spark, base):
     out = C.churn_model(spark, base, "forest").scored
     assert out.filter((F.abs(F.col("p0") + F.col("p1") - 1) > 1e-9) | (F.col("p0") < 0) | (F.col("p0") > 1)).count() == 0
     assert out.filter((F.col("prediction") == 0) != (F.col("p0") > 0.3)).count() == 0
+
+
+def test_batched_tree_shap_equals_row_by_row():
+    from insightflow.operators.explain import tree_shap, tree_shap_batch
+    rng = np.random.default_rng(7)
+    # a depth-3 tree that splits feature 0 twice on one path
+    tree = {"left": np.array([1, 3, 5, 7, 9, -1, -1, -1, -1, -1, -1]),
+            "right": np.array([2, 4, 6, 8, 10, -1, -1, -1, -1, -1, -1]),
+            "feature": np.array([0, 1, 0, 0, 2, -1, -1, -1, -1, -1, -1]),
+            "threshold": np.array([0.5, 0.3, 0.8, 0.2, 0.6, 0, 0, 0, 0, 0, 0.0]),
+            "value": np.array([0, 0, 0, 0, 0, 1.5, -2.0, 0.3, 4.0, -1.0, 2.5]),
+            "cover": np.array([20.0, 12.0, 8.0, 7.0, 5.0, 3.0, 5.0, 4.0, 3.0, 2.0, 3.0])}
+    xs = rng.random((50, 3))
+    batch = np.zeros_like(xs)
+    tree_shap_batch(tree, xs, batch, 2.0)
+    for r in range(len(xs)):
+        one = np.zeros(3)
+        tree_shap(tree, xs[r], one, 2.0)
+        assert np.allclose(one, batch[r], atol=1e-12)
