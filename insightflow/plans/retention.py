@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from insightflow.functions.columns import days_since, normalize_key, parse_decimal_comma, strip_punctuation
 from insightflow.operators.cleaning import drop_missing, filter_range, sanitize_names
 from insightflow.operators.features import impute_report, standardize
+from insightflow.operators.relational import attach_period_rank
 from insightflow.session import fresh_path
 from insightflow.sources.published import publish
 from insightflow.sources.tables import read_raw
@@ -108,12 +109,6 @@ def country_index_lookup(spark: SparkSession, base: str) -> DataFrame:
     return best.select("country_key", "best.hdi_rank", "best.hdi_value")
 
 
-def term_calendar(spark: SparkSession, base: str) -> DataFrame:
-    """Term name key (trimmed, lower-cased) to its rank; a name listed twice keeps its smallest rank."""
-    terms = read_raw(spark, base, "academic_terms")
-    return terms.groupBy(normalize_key("termname").alias("term_key")).agg(F.min("rank").cast("int").alias("term_rank"))
-
-
 def enriched_students(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Aggregates with the index attached and rows lacking country, age, rank or login removed.
 
@@ -148,8 +143,9 @@ def build_features(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, censored
     cleaned = enriched.withColumn("lastcompletedactivitydate",
                                   F.coalesce(F.col("lastcompletedactivitydate").cast("double"), filled_mean))
     cleaned = filter_range(cleaned, OUTLIER_BOUNDS)
-    calendar = term_calendar(spark, base)
-    ranked = cleaned.withColumn("term_key", normalize_key("AcademicPeriod")).join(calendar, "term_key", "left").drop("term_key")
+    terms = read_raw(spark, base, "academic_terms")
+    ranked = attach_period_rank(cleaned, terms, "AcademicPeriod", "termname", "rank")
+    ranked = ranked.withColumn("term_rank", F.col("term_rank").cast("int"))
     labelled = label_next_term(ranked)
     labelled = labelled.filter(F.col("AcademicPeriod") != F.lit(censored_term))
     church = F.when(F.col("IsChurchMemberCMIS"), 1).otherwise(0).cast("int")

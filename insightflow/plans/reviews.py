@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from insightflow.functions.columns import band, half_up_mean, scaled_sum
 from insightflow.operators.profiling import min_max_avg, value_distribution
+from insightflow.operators.relational import group_representative, ranked_totals, text_equals_ignoring_case, top_k
 from insightflow.sources.tables import read_raw
 
 # Star bands of the rating cohorts: inclusive ranges and the label for everything else.
@@ -27,8 +28,7 @@ BUSINESS_DESCRIPTIVE = ("name", "neighborhood", "address", "city", "state", "lat
                         "review_count", "is_open")
 
 
-def _same_text_ignoring_case(col: str, value: str | Column) -> Column:
-    return F.lower(F.col(col)) == F.lower(value if isinstance(value, Column) else F.lit(value))
+_same_text_ignoring_case = text_equals_ignoring_case
 
 
 def busiest_city(business: DataFrame) -> Column:
@@ -46,9 +46,8 @@ def _city(business: DataFrame, city: str | None) -> Column:
 
 def city_review_totals(spark: SparkSession, base: str) -> DataFrame:
     """Total business review count per city as stored, largest first (NULL sums last)."""
-    business = read_raw(spark, base, "business")
-    totals = business.groupBy("city").agg(F.sum("review_count").cast("long").alias("review_count"))
-    return totals.orderBy(F.col("review_count").desc_nulls_last(), F.col("city").asc_nulls_last())
+    business = read_raw(spark, base, "business").withColumn("review_count", F.col("review_count").cast("long"))
+    return ranked_totals(business, "city", "review_count")
 
 
 def city_star_distribution(spark: SparkSession, base: str, city: str | None = None) -> DataFrame:
@@ -64,10 +63,7 @@ def city_star_distribution(spark: SparkSession, base: str, city: str | None = No
 def top_businesses_by_reviews(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The k businesses with most reviews, then most stars, then smallest id; NULLs sort last."""
     business = read_raw(spark, base, "business").select("id", "name", "city", "review_count", "stars")
-    order = [F.col("review_count").desc_nulls_last(), F.col("stars").desc_nulls_last(), F.col("id").asc_nulls_last()]
-    top = business.orderBy(*order).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
-                      "id", "name", "city", "review_count", "stars")
+    return top_k(business, [("review_count", False), ("stars", False), ("id", True)], k)
 
 
 def review_keyword_counts(spark: SparkSession, base: str, words: Sequence[str] = DEFAULT_WORDS) -> DataFrame:
@@ -155,11 +151,9 @@ def open_closed_comparison(spark: SparkSession, base: str, city: str | None = No
     cats = read_raw(spark, base, "business_category")
     joined = business.join(cats, business.id == cats.business_id).filter(
         _same_text_ignoring_case("city", _city(business, city)) & _same_text_ignoring_case("category", category))
-    grouped = joined.groupBy("is_open").agg(
-        F.count(F.lit(1)).alias("joined_rows"),
-        F.max_by(F.struct("stars", "review_count"), "id").alias("rep"))
-    return grouped.select(F.col("is_open").cast("int").alias("is_open"), F.col("rep.stars").alias("stars"),
-                          F.col("rep.review_count").alias("review_count"), "joined_rows")
+    rep = group_representative(joined, ["is_open"], ["stars", "review_count"], "id",
+                               {"joined_rows": F.count(F.lit(1))})
+    return rep.select(F.col("is_open").cast("int").alias("is_open"), "stars", "review_count", "joined_rows")
 
 
 def _cohort(spark: SparkSession, base: str, city: str | None, category: str, with_hours: bool) -> DataFrame:
@@ -190,3 +184,16 @@ def rating_cohort_location(spark: SparkSession, base: str, city: str | None = No
                            category: str = DEFAULT_CATEGORY) -> DataFrame:
     """One city's businesses of one category with neighbourhood, address and a star band."""
     return _cohort(spark, base, city, category, False).select("name", "neighborhood", "address", "band")
+
+
+def top_reviewers(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
+    """The k users who wrote the most reviews (counted from review rows), ties by user id.
+
+    Counting combines map-side, so a user with a large share of all reviews costs one partial
+    count per task.
+    """
+    review = read_raw(spark, base, "review").filter(F.col("user_id").isNotNull())
+    counts = review.groupBy("user_id").agg(F.count(F.lit(1)).alias("reviews"))
+    order = [F.col("reviews").desc(), F.col("user_id").asc()]
+    top = counts.orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"), "user_id", "reviews")

@@ -130,3 +130,10 @@ RATING_COHORT_HOURS_SQL = (f"SELECT b.name, h.hours, {_BAND} "
                            + _COHORT_FROM.format(hours="LEFT JOIN business_hours h ON b.id = h.business_id"))
 RATING_COHORT_REVIEWS_SQL = f"SELECT b.name, b.review_count, {_BAND} " + _COHORT_FROM.format(hours="")
 RATING_COHORT_LOCATION_SQL = f"SELECT b.name, b.neighborhood, b.address, {_BAND} " + _COHORT_FROM.format(hours="")
+
+TOP_REVIEWERS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, user_id ASC) AS INTEGER) AS position, user_id,
+       CAST(count(*) AS BIGINT) AS reviews
+FROM review WHERE user_id IS NOT NULL GROUP BY user_id
+ORDER BY reviews DESC, user_id ASC LIMIT 3
+"""

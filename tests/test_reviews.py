@@ -20,6 +20,7 @@ CASES = [
     (V.rating_cohort_hours, S.RATING_COHORT_HOURS_SQL, False),
     (V.rating_cohort_reviews, S.RATING_COHORT_REVIEWS_SQL, False),
     (V.rating_cohort_location, S.RATING_COHORT_LOCATION_SQL, False),
+    (V.top_reviewers, S.TOP_REVIEWERS_SQL, True),
 ]
 
 
