@@ -47,19 +47,27 @@ def null_counts(df: DataFrame) -> DataFrame:
 def distinct_counts(df: DataFrame, approx: bool = False, rsd: float = 0.02) -> DataFrame:
     """Per column: distinct values other than NULL and NaN, exact or by HyperLogLog++ estimate.
 
-    Text compares byte for byte. The estimate is independent of row order and partitioning.
+    Text compares byte for byte. Exact counts run one branch per column, each reading only its
+    column and shuffling only its distinct values (a single multi-column distinct aggregate would
+    copy every row once per column). The estimate is one pass, independent of row order and
+    partitioning.
     """
     fields = df.schema.fields
-    aggs = []
-    for i, f in enumerate(fields):
+
+    def present(f):
         c = F.col(f"`{f.name}`")
-        present = F.when(~F.isnan(c), c) if isinstance(f.dataType, (DoubleType, FloatType)) else c
-        agg = F.approx_count_distinct(present, rsd) if approx else F.count_distinct(present)
-        aggs.append(agg.alias(f"__d{i}"))
-    row = df.agg(*aggs)
-    name = "distinct_estimate" if approx else "distinct_values"
-    value = (lambda i: F.col(f"__d{i}").cast("double")) if approx else (lambda i: F.col(f"__d{i}"))
-    return _long(row, [{"column_name": F.lit(f.name), name: value(i)} for i, f in enumerate(fields)])
+        return F.when(~F.isnan(c), c) if isinstance(f.dataType, (DoubleType, FloatType)) else c
+
+    if approx:
+        row = df.agg(*[F.approx_count_distinct(present(f), rsd).alias(f"__d{i}") for i, f in enumerate(fields)])
+        return _long(row, [{"column_name": F.lit(f.name), "distinct_estimate": F.col(f"__d{i}").cast("double")}
+                           for i, f in enumerate(fields)])
+    parts = [df.select(present(f).alias("__v")).agg(F.count_distinct("__v").alias("distinct_values")).select(
+        F.lit(f.name).alias("column_name"), "distinct_values") for f in fields]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def melt_numeric(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = (), name: str = "column_name",

@@ -119,24 +119,35 @@ def key_cardinality(spark: SparkSession, base: str) -> DataFrame:
 def category_scorecard(spark: SparkSession, base: str) -> DataFrame:
     """Per category (NULL: businesses without one): joined rows, distinct businesses and rounded means.
 
-    A business counts once per review after the two left joins. Means are exact (integer sums)
-    and rounded half up to two decimals.
+    A business counts once per review after the two left joins (once when it has none). Reviews
+    are first reduced to one row per business (count and vote sums), so the join never carries
+    raw reviews and a business with a large share of them is not a skewed key; each business row
+    then weighs as many joined rows as it has reviews. Means are exact (integer sums) and rounded
+    half up to two decimals.
     """
     business = read_raw(spark, base, "business").select("id", "stars", "review_count")
     category = read_raw(spark, base, "business_category")
-    review = read_raw(spark, base, "review").select(F.col("business_id").alias("r_business_id"), "useful", "cool", "funny")
+    votes = ("useful", "cool", "funny")
+    review = read_raw(spark, base, "review")
+    per_business = review.groupBy(F.col("business_id").alias("r_business_id")).agg(
+        F.count(F.lit(1)).alias("n_reviews"),
+        *[a for v in votes for a in (scaled_sum(v).alias(f"s_{v}"), F.count(v).alias(f"n_{v}"))])
     joined = (business.join(category, business.id == category.business_id, "left")
-              .join(review, F.col("id") == F.col("r_business_id"), "left"))
-    measures = {"stars": ("stars", 1), "reviews": ("review_count", 0), "useful": ("useful", 0),
-                "cool": ("cool", 0), "funny": ("funny", 0)}
-    aggs = [F.count(F.lit(1)).alias("total_business"), F.count_distinct("id").alias("distinct_business")]
-    for name, (col, scale) in measures.items():
-        aggs += [scaled_sum(col, scale).alias(f"s_{name}"), F.count(col).alias(f"n_{name}")]
-    grouped = joined.groupBy("category").agg(*aggs)
+              .join(per_business, F.col("id") == F.col("r_business_id"), "left"))
+    weight = F.coalesce(F.col("n_reviews"), F.lit(1))
+    aggs = [F.sum(weight).alias("total_business"), F.count_distinct("id").alias("distinct_business"),
+            F.sum(F.when(F.col("stars").isNotNull(), F.round(F.col("stars").cast("decimal(38,10)") * 10)
+                         .cast("decimal(38,0)") * weight)).alias("s_stars"),
+            F.sum(F.when(F.col("stars").isNotNull(), weight)).alias("n_stars"),
+            F.sum(F.col("review_count").cast("decimal(38,0)") * weight).alias("s_reviews"),
+            F.sum(F.when(F.col("review_count").isNotNull(), weight)).alias("n_reviews_col")]
+    aggs += [a for v in votes for a in (F.sum(f"s_{v}").alias(f"s_{v}"), F.sum(f"n_{v}").alias(f"n_{v}"))]
+    grouped = joined.groupBy("category").agg(*aggs).fillna(0, subset=["n_stars", "n_reviews_col"] +
+                                                           [f"n_{v}" for v in votes])
     out = grouped.select(
-        "category", "total_business", "distinct_business",
+        "category", F.col("total_business").cast("long").alias("total_business"), "distinct_business",
         half_up_mean("s_stars", "n_stars", 2, 1).alias("stars_avg"),
-        half_up_mean("s_reviews", "n_reviews").alias("reviews_avg"),
+        half_up_mean("s_reviews", "n_reviews_col").alias("reviews_avg"),
         half_up_mean("s_useful", "n_useful").alias("useful_rate"),
         half_up_mean("s_cool", "n_cool").alias("cool_rate"),
         half_up_mean("s_funny", "n_funny").alias("funny_rate"),
