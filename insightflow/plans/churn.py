@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from insightflow.operators import evaluation as E
 from insightflow.operators import models as M
 from insightflow.operators.explain import ensemble_shap
-from insightflow.operators.features import attach_weights, balanced_weights, stratified_split
+from insightflow.operators.features import attach_weights, balanced_weights, impute_mean, stratified_split
 from insightflow.plans.retention import retention_features_scaled
 from insightflow.session import fresh_path
 from insightflow.sources.published import publish
@@ -59,9 +59,14 @@ def churn_class_weights(spark: SparkSession, base: str, split: DataFrame | None
 
 
 def training_sets(spark: SparkSession, base: str, features) -> tuple[DataFrame, DataFrame]:
-    """Weighted, assembled train rows and assembled test rows, stored once for repeated fits."""
+    """Weighted, assembled train rows and assembled test rows, stored once for repeated fits.
+
+    A missing feature value (such as an index value the published file lacks) is filled with
+    the mean of the training rows, so every row is kept and the test rows never inform the fill.
+    """
     rows = split_rows(spark, base)
     weights = churn_class_weights(spark, base, rows)
+    rows = impute_mean(rows, list(features), fit_on=rows.filter(F.col("split") == "train"))
     assembled = M.assemble(attach_weights(rows, LABEL, weights), features)
     stored = publish(assembled.drop(M.FEATURES_COL), fresh_path(spark, "churn_training_rows"))
     stored = M.assemble(stored, features)
