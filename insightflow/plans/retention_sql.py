@@ -129,3 +129,15 @@ WITH {_FEATURES_CTE},
 per_key AS (SELECT StudentNumber, count(*) AS n FROM features GROUP BY StudentNumber)
 SELECT CAST(coalesce(sum(CASE WHEN n > 1 THEN n END), 0) AS BIGINT) AS duplicate_rows FROM per_key
 """
+
+COLUMNS_WITH_NULLS_SQL = f"""
+WITH scaled AS ({RETENTION_FEATURES_SCALED_SQL}),
+counts AS (
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL"
+    + ("" if c == "StudentNumber" else f" OR isnan(CAST({c} AS DOUBLE))") + ") AS BIGINT) AS missing FROM scaled"
+    for c in ("StudentNumber", "term_rank", "Age", "IsChurchMemberCMIS", "lastcompletedactivitydate", "canvaslastlogin",
+              "Num_Courses", "Dropped_Courses", "avg_percentage_score", "courses_under_80", "HDI_rank",
+              "Human_Development_Index_HDI_2023", "is_enrolled_next_term")) + """)
+SELECT column_name, missing FROM counts WHERE missing > 0
+"""

@@ -38,6 +38,7 @@ def test_scaled_and_splits_on_odd_tables(spark, odd_base, odd_duck):
     match_sql(scaled, odd_duck, retention_sql.RETENTION_FEATURES_SCALED_SQL, rel=1e-7, abs_tol=1e-9)
     match_sql(churn.churn_stratified_split(spark, odd_base, scaled), odd_duck, churn_sql.CHURN_STRATIFIED_SPLIT_SQL)
     match_sql(retention.mean_impute_check(spark, odd_base), odd_duck, retention_sql.MEAN_IMPUTE_CHECK_SQL)
+    match_sql(retention.columns_with_nulls(scaled), odd_duck, retention_sql.COLUMNS_WITH_NULLS_SQL)
 
 
 def test_transcripts_on_odd_tables(spark, odd_base, odd_duck):
