@@ -15,6 +15,9 @@ from pyspark.sql.types import DoubleType, FloatType
 from insightflow.functions.columns import is_missing
 
 QUARTILES = (0.25, 0.5, 0.75)
+# Largest number of distinct values per group for which one task may hold a group's value map
+# (Spark's exact ``percentile``); above it quantiles are found by distributed ranks.
+IN_TASK_DISTINCT_LIMIT = 1_000_000
 
 
 def _long(row: DataFrame, specs: Sequence[tuple[Mapping[str, Column]]]) -> DataFrame:
@@ -78,16 +81,60 @@ def melt_numeric(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = (), n
     return long.withColumn(value, F.nanvl(F.col(value), F.lit(None).cast("double")))
 
 
-def summary_aggs(value: str = "value", quantiles: bool = True, exact: bool = True, accuracy: int = 10000) -> list[Column]:
-    """Count, mean, sample deviation, min, max and interpolated quartiles of one column."""
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Joins on ``keys`` treating NULL keys as equal; the key columns appear once."""
+    keys = list(keys)
+    renamed = right.select(*[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & left[k].eqNullSafe(renamed[f"__r_{k}"])
+    return left.join(renamed, cond, how).drop(*[f"__r_{k}" for k in keys])
+
+
+def exact_quantiles(long: DataFrame, keys: Sequence[str], probs: Sequence[float], value: str = "value",
+                    in_task_limit: int | None = None) -> DataFrame:
+    """Exact quantiles per group, interpolating linearly at rank p·(n - 1): keys..., ``__q`` (array).
+
+    Values are first counted per (group, value). When every group has at most ``in_task_limit``
+    distinct values (measured, not assumed), Spark's ``percentile`` finishes the job; otherwise
+    the ranks are found with range-partitioned running counts (``weighted_positions``) and only the
+    two values around each wanted rank are picked, so no task ever holds a whole group.
+    """
+    from insightflow.operators.ranking import weighted_positions
+
+    limit = IN_TASK_DISTINCT_LIMIT if in_task_limit is None else in_task_limit
+    keys = list(keys)
+    if not keys:
+        raise ValueError("exact_quantiles needs at least one group key")
+    present = long.filter(F.col(value).isNotNull())
+    counts = present.groupBy(*keys, F.col(value).alias("__x")).agg(F.count(F.lit(1)).alias("__c"))
+    widest = counts.groupBy(*keys).count().agg(F.max("count")).first()[0]
+    probs_arr = F.array(*[F.lit(float(p)) for p in probs])
+    if widest is None or widest <= limit:
+        return present.groupBy(*keys).agg(F.percentile(value, probs_arr).alias("__q"))
+    sizes = counts.groupBy(*keys).agg(F.sum("__c").alias("__n"))
+    last = F.col("__n") - 1
+    wanted = sizes.select(*keys, F.transform(probs_arr, lambda p: F.struct(
+        F.floor(p * last).alias("lo"), F.least(F.floor(p * last) + 1, last).alias("hi"),
+        (p * last - F.floor(p * last)).alias("frac"))).alias("__w"))
+    ranks = wanted.select(*keys, F.array_distinct(F.flatten(F.transform(
+        F.col("__w"), lambda s: F.array(s["lo"], s["hi"])))).alias("__ranks"))
+    positioned = weighted_positions(counts, keys, "__x", "__c")
+    hits = join_on_keys(positioned, ranks, keys).select(
+        *keys, "__x", F.explode(F.filter("__ranks", lambda r: (r >= F.col("__start")) &
+                                          (r < F.col("__start") + F.col("__c")))).alias("__rank"))
+    at = hits.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("__rank", "__x"))).alias("__m"))
+    m = F.col("__m")
+    q = F.transform(F.col("__w"), lambda s: F.element_at(m, s["lo"]) + s["frac"] * (
+        F.element_at(m, s["hi"]) - F.element_at(m, s["lo"])))
+    return join_on_keys(at, wanted, keys).select(*keys, q.alias("__q"))
+
+
+def summary_aggs(value: str = "value") -> list[Column]:
+    """Count, mean, sample deviation, min and max of one column."""
     v = F.col(value)
-    aggs = [F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("stddev"),
+    return [F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("stddev"),
             F.min(v).alias("min"), F.max(v).alias("max")]
-    if quantiles:
-        probs = F.array(*[F.lit(p) for p in QUARTILES])
-        q = F.percentile(v, probs) if exact else F.percentile_approx(v, probs, accuracy)
-        aggs.append(q.alias("__q"))
-    return aggs
 
 
 def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -97,19 +144,23 @@ def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """
     long = melt_numeric(df, cols)
     stats = long.groupBy("column_name").agg(*summary_aggs())
-    return stats.select("column_name", "count", "mean", F.when(F.col("count") >= 2, F.col("stddev")).alias("stddev"),
-                        "min", F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"),
-                        F.col("__q")[2].alias("q3"), "max")
+    quart = exact_quantiles(long, ["column_name"], QUARTILES)
+    out = join_on_keys(stats, quart, ["column_name"], "left")
+    return out.select("column_name", "count", "mean", F.when(F.col("count") >= 2, F.col("stddev")).alias("stddev"),
+                      "min", F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"),
+                      F.col("__q")[2].alias("q3"), "max")
 
 
 def six_number_summary(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """min, q1, median, mean, q3, max and missing count per column (and per group when ``by``)."""
     long = melt_numeric(df, cols, keep=by)
-    stats = long.groupBy(*by, "column_name").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("value").isNull()).alias("missing"),
-        *summary_aggs())
-    return stats.select(*by, "column_name", "rows", "min", F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"),
-                        "mean", F.col("__q")[2].alias("q3"), "max", "missing")
+    keys = list(by) + ["column_name"]
+    stats = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("value").isNull()).alias("missing"),
+                                    *summary_aggs())
+    quart = exact_quantiles(long, keys, QUARTILES)
+    out = join_on_keys(stats, quart, keys, "left")
+    return out.select(*by, "column_name", "rows", "min", F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"),
+                      "mean", F.col("__q")[2].alias("q3"), "max", "missing")
 
 
 def quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], exact: bool = False,
@@ -117,16 +168,20 @@ def quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], exact:
     """One row per column and probability: a quantile value and the count of present values.
 
     The approximate form (Greenwald-Khanna summaries, merged across tasks) has rank error at most
-    ``1/accuracy`` of n and never holds every value.
+    ``1/accuracy`` of n and never holds every value; the exact form uses ``exact_quantiles``.
     """
     long = melt_numeric(df, cols)
     arr = F.array(*[F.lit(float(p)) for p in probs])
-    q = F.percentile(F.col("value"), arr) if exact else F.percentile_approx(F.col("value"), arr, accuracy)
-    stats = long.groupBy("column_name").agg(q.alias("__q"), F.count("value").alias("n"))
-    pairs = F.arrays_zip(arr.alias("p"), F.col("__q").alias("value"))
-    return stats.select("column_name", F.inline(F.when(F.col("n") > 0, pairs).otherwise(
-        F.arrays_zip(arr.alias("p"), F.array_repeat(F.lit(None).cast("double"), len(probs)).alias("value")))),
-        "n").select("column_name", F.col("p").cast("double").alias("p"), F.col("value").cast("double").alias("value"), "n")
+    counts = long.groupBy("column_name").agg(F.count("value").alias("n"))
+    if exact:
+        stats = join_on_keys(counts, exact_quantiles(long, ["column_name"], probs), ["column_name"], "left")
+    else:
+        q = F.percentile_approx(F.col("value"), arr, accuracy)
+        stats = long.groupBy("column_name").agg(q.alias("__q"), F.count("value").alias("n"))
+    nulls = F.array_repeat(F.lit(None).cast("double"), len(probs))
+    values = F.when(F.col("n") > 0, F.col("__q").cast("array<double>")).otherwise(nulls)
+    return stats.select("column_name", F.inline(F.arrays_zip(arr.alias("p"), values.alias("value"))), "n").select(
+        "column_name", F.col("p").cast("double").alias("p"), F.col("value").cast("double").alias("value"), "n")
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from insightflow.operators import evaluation as E
 from insightflow.operators import models as M
 from insightflow.operators.explain import ensemble_shap
+from insightflow.operators.profiling import exact_quantiles
 from insightflow.operators.features import attach_weights, balanced_weights, impute_mean, stratified_split
 from insightflow.plans.retention import retention_features_scaled
 from insightflow.session import fresh_path
@@ -154,13 +155,15 @@ def churn_tree_shap(spark: SparkSession, base: str) -> DataFrame:
 def shap_summary(contributions: DataFrame) -> DataFrame:
     """Per feature: mean |contribution|, its 10th and 90th percentiles and the direction of effect."""
     c = F.col("contribution")
+    spread = exact_quantiles(contributions, ["feature"], (0.1, 0.9), "contribution")
     stats = contributions.groupBy("feature").agg(
-        F.avg(F.abs(c)).alias("mean_abs"), F.percentile(c, F.array(F.lit(0.1), F.lit(0.9))).alias("__q"),
+        F.avg(F.abs(c)).alias("mean_abs"),
         F.regr_count("contribution", "value").alias("__n"), F.regr_sxx("contribution", "value").alias("__sxx"),
         F.regr_syy("contribution", "value").alias("__syy"), F.regr_sxy("contribution", "value").alias("__sxy"))
     direction = F.when((F.col("__n") >= 2) & (F.col("__sxx") > 0) & (F.col("__syy") > 0),
                        F.col("__sxy") / F.sqrt(F.col("__sxx") * F.col("__syy")))
     w = Window.orderBy(F.col("mean_abs").desc(), F.col("feature").asc())
+    stats = stats.join(spread, "feature", "left")
     return stats.select("feature", "mean_abs", F.col("__q")[0].alias("p10"), F.col("__q")[1].alias("p90"),
                         direction.alias("direction"), F.row_number().over(w).cast("int").alias("position"))
 
