@@ -11,6 +11,11 @@ from pyspark.sql.types import BooleanType, DoubleType, FloatType, NumericType
 from insightflow.functions.columns import is_missing, parse_number
 
 
+def _c(name: str) -> Column:
+    """A column by its exact name (dots and spaces taken literally)."""
+    return F.col(f"`{name}`")
+
+
 def project(df: DataFrame, keep: Sequence[str] | None = None, drop: Sequence[str] = (),
             rename: Mapping[str, str] | None = None) -> DataFrame:
     """Selects, drops and renames columns in one projection."""
@@ -53,7 +58,7 @@ def filter_range(df: DataFrame, bounds: Mapping[str, tuple]) -> DataFrame:
         lo, hi = spec[0], spec[1]
         lo_closed = spec[2] if len(spec) > 2 else False
         hi_closed = spec[3] if len(spec) > 3 else False
-        col = F.col(name)
+        col = _c(name)
         parts = []
         if lo is not None:
             parts.append(col >= lo if lo_closed else col > lo)
@@ -69,7 +74,7 @@ def drop_missing(df: DataFrame, subset: Sequence[str]) -> DataFrame:
     types = dict((f.name, f.dataType) for f in df.schema.fields)
     cond = None
     for c in subset:
-        miss = is_missing(c, types.get(c))
+        miss = is_missing(_c(c), types.get(c))
         cond = miss if cond is None else cond | miss
     return df if cond is None else df.filter(~cond)
 
@@ -80,7 +85,7 @@ def nan_to_null(df: DataFrame, cols: Iterable[str] | None = None) -> DataFrame:
     chosen = [c for c in (cols or floats) if c in floats]
     if not chosen:
         return df
-    return df.withColumns({c: F.nanvl(F.col(c), F.lit(None).cast(df.schema[c].dataType)) for c in chosen})
+    return df.withColumns({c: F.nanvl(_c(c), F.lit(None).cast(df.schema[c].dataType)) for c in chosen})
 
 
 def coerce_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -89,18 +94,18 @@ def coerce_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     for c in cols:
         dtype = df.schema[c].dataType
         if isinstance(dtype, NumericType):
-            out[c] = F.col(c).cast("double")
+            out[c] = _c(c).cast("double")
         elif isinstance(dtype, BooleanType):
-            out[c] = F.col(c).cast("int").cast("double")
+            out[c] = _c(c).cast("int").cast("double")
         else:
-            out[c] = parse_number(F.col(c).cast("string"))
+            out[c] = parse_number(_c(c).cast("string"))
     return df.withColumns(out)
 
 
 def booleans_to_int(df: DataFrame) -> DataFrame:
     """Turns every boolean column into 0/1 integers (NULL stays NULL)."""
     bools = [f.name for f in df.schema.fields if isinstance(f.dataType, BooleanType)]
-    return df.withColumns({c: F.col(c).cast("int") for c in bools}) if bools else df
+    return df.withColumns({c: _c(c).cast("int") for c in bools}) if bools else df
 
 
 def audit_sentinel(df: DataFrame, col: str, value) -> DataFrame:
@@ -109,7 +114,7 @@ def audit_sentinel(df: DataFrame, col: str, value) -> DataFrame:
     Returns rows (status, rows): 'zero' (equal to the sentinel), 'missing' (NULL), 'kept' (all
     others) and 'zero_after' (sentinel rows among the kept ones, always 0).
     """
-    c = F.col(col)
+    c = _c(col)
     status = F.when(c.isNull(), "missing").when(c == F.lit(value), "zero").otherwise("kept")
     tagged = df.select(status.alias("status"), (c == F.lit(value)).alias("is_sentinel"))
     counts = tagged.agg(
