@@ -247,3 +247,28 @@ def transcript_stream_latest(spark: SparkSession, base: str, checkpoint: str | N
     source = feed_path[:-1] + "[" + feed_path[-1] + "]"
     return stream_latest(spark, source, checkpoint or fresh_path(spark, "transcripts_stream"), schema, bot,
                          base_path=base)
+
+
+def landing_profile(feed: DataFrame) -> DataFrame:
+    """Per UTC landing day: versions delivered, distinct records, exact re-deliveries and late arrivals.
+
+    A version is late when it lands more than a day after its source change. Re-deliveries are
+    rows identical to an earlier delivered row of the same day. The day is taken from the epoch
+    value, independent of the session time zone.
+    """
+    day_micros = 86_400_000_000
+    day = F.floor(F.unix_micros(F.col(CUT_COLUMN)) / F.lit(day_micros)).cast("long")
+    late = (F.unix_micros(F.col(CUT_COLUMN)) - F.unix_micros(F.col("modifiedon"))) > F.lit(day_micros)
+    per_copy = feed.groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("__copies"))
+    per_day = per_copy.groupBy(day.alias("__day")).agg(
+        F.sum("__copies").alias("versions"), F.count_distinct(KEY).alias("records"),
+        F.sum(F.col("__copies") - 1).alias("redeliveries"),
+        F.sum(F.when(late, F.col("__copies")).otherwise(0)).alias("late_versions"))
+    return per_day.select(F.date_from_unix_date(F.col("__day").cast("int")).alias("landing_day"),
+                          F.col("versions").cast("long").alias("versions"), F.col("records").cast("long").alias("records"),
+                          F.col("redeliveries").cast("long").alias("redeliveries"),
+                          F.col("late_versions").cast("long").alias("late_versions"))
+
+
+def transcript_landing_profile(spark: SparkSession, base: str) -> DataFrame:
+    return landing_profile(read_raw(spark, base, "transcript_feed"))

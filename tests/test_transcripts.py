@@ -103,3 +103,15 @@ def test_loads_match_sql(spark, base, duck):
     match_sql(T.transcript_incremental_load(spark, base), duck, S.TRANSCRIPT_INCREMENTAL_LOAD_SQL)
     match_sql(T.transcript_upsert_load(spark, base), duck, S.TRANSCRIPT_UPSERT_LOAD_SQL)
     match_sql(T.transcript_stream_latest(spark, base), duck, S.TRANSCRIPT_STREAM_LATEST_SQL)
+
+
+def test_landing_profile_matches_sql(spark, base, duck, odd_base):
+    match_sql(T.transcript_landing_profile(spark, base), duck, S.TRANSCRIPT_LANDING_PROFILE_SQL)
+    from tests.conftest import duck_connection
+    match_sql(T.transcript_landing_profile(spark, odd_base), duck_connection(odd_base), S.TRANSCRIPT_LANDING_PROFILE_SQL)
+
+
+def test_landing_profile_counts(spark, feed):
+    rows = {r.landing_day.day: r for r in T.landing_profile(feed).collect()}
+    assert rows[4].versions == 4 and rows[4].redeliveries == 1 and rows[4].records == 3
+    assert rows[5].late_versions == 1
