@@ -12,10 +12,6 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Leading hash bits used to cut a class into order-preserving buckets (4,096 buckets).
-SPLIT_BUCKET_BITS = 12
-
-
 def impute_mean(df: DataFrame, cols: Sequence[str], fit_on: DataFrame | None = None) -> DataFrame:
     """Casts columns to double and fills NULLs with the column mean of ``fit_on`` (default: df)."""
     source = df if fit_on is None else fit_on
@@ -62,21 +58,19 @@ def stratified_split(df: DataFrame, label: str | None, keys: Sequence[str], test
     The test quota is ``ceil(test * n)``, shared among classes by their exact quotas rounded
     down, remaining places going to the largest fractional parts (ties to the smaller label).
     Within a class, the rows with the smallest hash of ``seed|keys`` (then by ``tiebreak``) are
-    'test'. Ranks are found without a class-wide window: rows are cut into hash buckets by leading
-    bits, bucket totals give running offsets (a small table), and only a window per bucket ranks
-    rows, so the work spreads over thousands of tasks and does not depend on partitioning.
+    'test'. Ranks come from range-partitioned running counts (``weighted_positions``): no
+    class-wide window, and even a key repeated on a third of the rows is split across tasks by
+    its tie-break columns. The result does not depend on partitioning or row order.
     """
+    from insightflow.operators.ranking import weighted_positions
+
     tiebreak = list(tiebreak if tiebreak is not None else [c for c in df.columns if c not in keys])
     cls = F.col(label) if label else F.lit(0)
-    h = split_hash(seed, *keys)
-    work = df.withColumn("__cls", cls).withColumn("__h", h).withColumn(
-        "__bucket", F.shiftright(F.col("__h"), 60 - SPLIT_BUCKET_BITS))
-
-    bucket_counts = work.groupBy("__cls", "__bucket").agg(F.count(F.lit(1)).alias("__bn"))
-    w_run = Window.partitionBy("__cls").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = bucket_counts.withColumn("__offset", F.coalesce(F.sum("__bn").over(w_run), F.lit(0)))
+    order = F.struct(split_hash(seed, *keys).alias("h"),
+                     *[F.col(c).alias(f"t{i}") for i, c in enumerate(tiebreak)])
+    work = df.withColumn("__cls", cls).withColumn("__ord", order).withColumn("__one", F.lit(1))
 
-    class_counts = bucket_counts.groupBy("__cls").agg(F.sum("__bn").alias("__nc"))
+    class_counts = work.groupBy("__cls").agg(F.count(F.lit(1)).alias("__nc"))
     total = class_counts.select(F.sum("__nc")).scalar()
     share = F.lit(Decimal(str(test)))
     exact = share * F.col("__nc")
@@ -85,13 +79,11 @@ def stratified_split(df: DataFrame, label: str | None, keys: Sequence[str], test
     remaining = F.ceil(share * total) - quotas.select(F.sum("__base")).scalar()
     quotas = quotas.withColumn("__quota", F.col("__base") + F.when(F.row_number().over(w_frac) <= remaining, 1).otherwise(0))
 
-    order = [F.col("__h")] + [F.col(c).asc_nulls_first() for c in tiebreak]
-    w_rank = Window.partitionBy("__cls", "__bucket").orderBy(*order)
-    ranked = (work.join(offsets.select("__cls", "__bucket", "__offset"), ["__cls", "__bucket"])
-              .join(quotas.select("__cls", "__quota"), ["__cls"])
-              .withColumn("__rank", F.col("__offset") + F.row_number().over(w_rank)))
-    out = ranked.withColumn(split_col, F.when(F.col("__rank") <= F.col("__quota"), "test").otherwise("train"))
-    return out.drop("__cls", "__h", "__bucket", "__offset", "__quota", "__rank")
+    ranked = weighted_positions(work, ["__cls"], "__ord", "__one")
+    out = ranked.join(quotas.select(F.col("__cls").alias("__q_cls"), "__quota"),
+                      ranked["__cls"].eqNullSafe(F.col("__q_cls")))
+    out = out.withColumn(split_col, F.when(F.col("__start") < F.col("__quota"), "test").otherwise("train"))
+    return out.drop("__cls", "__ord", "__one", "__start", "__q_cls", "__quota")
 
 
 def balanced_weights(df: DataFrame, label: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from insightflow.functions.columns import days_since, normalize_key, parse_decimal_comma, strip_punctuation
@@ -126,14 +126,16 @@ def enriched_students(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> Da
 
 def label_next_term(df: DataFrame, entity: str = "StudentNumber", rank: str = "term_rank",
                     label: str = "is_enrolled_next_term") -> DataFrame:
-    """1 when the same entity has a row whose rank is exactly one higher, else 0 (NULL rank: 0).
+    """1 when the same entity has a row whose rank is exactly one higher, else 0 (NULL entity or rank: 0).
 
-    A range frame of exactly ``rank + 1`` per entity finds the next term without a self-join; the
-    window shuffles once on the entity.
+    The distinct (entity, rank) pairs are combined map-side, shifted down by one and joined back,
+    so a student with very many rows is one small key on the lookup side (adaptive execution can
+    split it on the row side) and never a window held by one task.
     """
-    w = Window.partitionBy(entity).orderBy(F.col(rank)).rangeBetween(1, 1)
-    has_next = F.count(F.col(rank)).over(w) > 0
-    return df.withColumn(label, F.when(F.col(rank).isNotNull() & has_next, 1).otherwise(0).cast("int"))
+    present = df.select(entity, rank).where(F.col(entity).isNotNull() & F.col(rank).isNotNull()).distinct()
+    has_next = present.select(entity, (F.col(rank) - 1).alias(rank), F.lit(1).alias("__has_next"))
+    labelled = df.join(has_next, [entity, rank], "left")
+    return labelled.withColumn(label, F.coalesce(F.col("__has_next"), F.lit(0)).cast("int")).drop("__has_next")
 
 
 def build_features(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, censored_term: str = CENSORED_TERM) -> DataFrame:

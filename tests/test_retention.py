@@ -39,11 +39,12 @@ def test_odd_tables_match_sql(spark, odd_base):
 
 
 def test_label_next_term_edges(spark):
-    rows = [("a", 1), ("a", 2), ("a", 4), ("b", 3), ("b", 4), ("c", None), ("c", None), ("d", 2), ("d", 2), ("d", 3)]
+    rows = [("a", 1), ("a", 2), ("a", 4), ("b", 3), ("b", 4), ("c", None), ("c", None), ("d", 2), ("d", 2), ("d", 3),
+            (None, 1), (None, 2)]
     df = spark.createDataFrame(rows, "StudentNumber string, term_rank int")
-    got = sorted((r.StudentNumber, r.term_rank, r.is_enrolled_next_term) for r in R.label_next_term(df).collect())
+    got = sorted(((r.StudentNumber, r.term_rank, r.is_enrolled_next_term) for r in R.label_next_term(df).collect()), key=str)
     assert got == sorted([("a", 1, 1), ("a", 2, 0), ("a", 4, 0), ("b", 3, 1), ("b", 4, 0), ("c", None, 0),
-                          ("c", None, 0), ("d", 2, 1), ("d", 2, 1), ("d", 3, 0)], key=str)
+                          ("c", None, 0), ("d", 2, 1), ("d", 2, 1), ("d", 3, 0), (None, 1, 0), (None, 2, 0)], key=str)
 
 
 def test_duplicate_key_rows(spark):
