@@ -1,8 +1,7 @@
-import io
 import contextlib
+import io
 
 import pytest
-from pyspark.sql import functions as F
 
 from insightflow.functions.columns import (composite_label, map_values, parse_currency, parse_number,
                                            parse_thousands, round_half_up)
