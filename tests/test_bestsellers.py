@@ -51,7 +51,7 @@ def test_audit_adds_up(spark, base):
     assert got["zero"] + got["missing"] + got["kept"] == total and got["zero_after"] == 0
 
 
-def _loess_reference(xs, ys, g, span=0.75):
+def _loess_numpy(xs, ys, g, span=0.75):
     xs, ys = np.asarray(xs, float), np.asarray(ys, float)
     q = max(1, int(math.floor(span * len(xs))))
     d = np.sort(np.abs(xs - g))[q - 1]
@@ -71,7 +71,7 @@ def test_loess_against_numpy(spark, clean):
     pdf = clean.toPandas()
     for r in got:
         sub = pdf[(pdf.genre == r.genre) & pdf.year.notna() & pdf[r.value_column].notna()]
-        want = _loess_reference(sub.year.to_numpy(), sub[r.value_column].to_numpy(), r.point)
+        want = _loess_numpy(sub.year.to_numpy(), sub[r.value_column].to_numpy(), r.point)
         if want is None:
             assert r.fitted is None
         else:
@@ -85,7 +85,7 @@ def test_loess_small_groups(spark):
     assert rows[("a", 0)] is None
     xs, ys = [1, 2, 3, 4], [1, 2, 5, 4]
     for i, g in enumerate([1.0, 2.5, 4.0]):
-        want = _loess_reference(xs, ys, g)
+        want = _loess_numpy(xs, ys, g)
         assert (rows[("b", i)] is None) == (want is None)
         if want is not None:
             assert math.isclose(rows[("b", i)], want, rel_tol=1e-9)
