@@ -111,7 +111,7 @@ def exact_quantiles(long: DataFrame, keys: Sequence[str], probs: Sequence[float]
     widest = counts.groupBy(*keys).count().agg(F.max("count")).first()[0]
     probs_arr = F.array(*[F.lit(float(p)) for p in probs])
     if widest is None or widest <= limit:
-        return present.groupBy(*keys).agg(F.percentile(value, probs_arr).alias("__q"))
+        return counts.groupBy(*keys).agg(F.percentile(F.col("__x"), probs_arr, F.col("__c")).alias("__q"))
     sizes = counts.groupBy(*keys).agg(F.sum("__c").alias("__n"))
     last = F.col("__n") - 1
     wanted = sizes.select(*keys, F.transform(probs_arr, lambda p: F.struct(
