@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from insightflow.llm.storage import stored
+from insightflow.llm.storage import once, stored
 from insightflow.sources.tables import read_raw
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -20,7 +20,7 @@ GAP = r"[\x20\x09-\x0D]+"
 BLOCK = 256
 SHARD_SLOTS = 4096
 MAX_PASSES = 3
-BUCKET_ROWS = 20_000
+BUCKET_ROWS = 2_000
 # Primes for the pseudorandom order of a source's blocks, one per pass.
 STRIDES = (1_000_000_007, 998_244_353, 1_000_000_009)
 SOURCE = ["no_source", "source_name"]
@@ -113,7 +113,8 @@ def mixed_pieces(placed: DataFrame, draws: DataFrame, block: int = BLOCK) -> Dat
     """The parts of documents that the mix takes: doc_id, pass, and word positions from (0) and to."""
     last = F.col("begin") + F.col("size") - 1
     parts = placed.where("size > 0").withColumn("block", F.explode(F.sequence(F.floor(F.col("begin") / block), F.floor(last / block))))
-    taken = parts.join(draws.select(*SOURCE, "pass", "block"), [*SOURCE, "block"])
+    # Draws grow with the words, though they come from a short list of sources: never broadcast them.
+    taken = parts.join(draws.select(*SOURCE, "pass", "block").hint("merge"), [*SOURCE, "block"])
     low = F.greatest(F.col("block") * block, F.col("begin")) - F.col("begin")
     high = F.least((F.col("block") + 1) * block, last + 1) - F.col("begin")
     return taken.select("doc_id", "size", "pass", low.alias("from"), high.alias("to"))
@@ -127,7 +128,7 @@ def source_mix(docs: DataFrame) -> DataFrame:
     sized = stored(_sized(docs), "document-sizes")
     targets = stored(source_targets(sized), "source-targets")
     taken = mixed_pieces(_placed(sized), block_draws(targets)).groupBy("doc_id", "size").agg(F.sum(F.col("to") - F.col("from")).alias("taken"))
-    return (sized.join(targets, SOURCE).join(taken, ["doc_id", "size"], "left")
+    return (sized.join(targets, SOURCE).join(taken.hint("merge"), ["doc_id", "size"], "left")
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
 
 
@@ -141,10 +142,11 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     pieces = mixed_pieces(_placed(sized), block_draws(stored(source_targets(sized), "source-targets")))
     parts = (pieces.groupBy("doc_id", "size", "pass").agg(F.array_sort(F.collect_list(F.struct("from", "to"))).alias("parts"))
              .groupBy("doc_id").agg(F.collect_list(F.struct("pass", "size", "parts")).alias("passes")))
-    held = docs.join(parts, "doc_id").withColumn("taken", F.explode("passes"))
+    held = docs.join(parts.hint("merge"), "doc_id").withColumn("taken", F.explode("passes"))
     words = F.split(F.regexp_replace("text", f"^{GAP}|{GAP}$", ""), GAP)
     whole = F.aggregate("taken.parts", F.lit(0).cast("long"), lambda n, p: n + p["to"] - p["from"]) == F.col("taken.size")
-    cut = F.array_join(F.flatten(F.transform("taken.parts", lambda p: F.slice(words, (p["from"] + 1).cast("int"), (p["to"] - p["from"]).cast("int")))), " ")
+    cut = once(words, lambda w: F.array_join(F.flatten(F.transform(
+        "taken.parts", lambda p: F.slice(w, (p["from"] + 1).cast("int"), (p["to"] - p["from"]).cast("int")))), " "))
     mixed = held.withColumn("text", F.when(whole, F.col("text")).otherwise(cut))
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -1,8 +1,11 @@
-"""Intermediate tables on the cluster's shared folder."""
+"""Intermediate results: tables on the cluster's shared folder, and values within a row."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from insightflow.session import fresh_path
 
@@ -16,3 +19,8 @@ def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     path = fresh_path(df.sparkSession, name)
     df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once per row, also where a lambda inside uses it again."""
+    return F.transform(F.array(value), body)[0]
