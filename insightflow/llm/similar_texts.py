@@ -25,7 +25,7 @@ from insightflow.llm.shingles import shingle_sets
 from insightflow.llm.storage import stored
 from insightflow.sources.tables import read_raw
 
-BATCH = 4096
+BATCH = 2048
 BANDS = 16
 
 
@@ -52,7 +52,9 @@ def _emit(length: int, parts: int):
                 hashes, owners = hashes[order], np.repeat(np.arange(len(sets), dtype=np.uint16), sizes)[order]
                 cuts = np.searchsorted(hashes >> np.uint64(32), np.arange(parts + 1, dtype=np.uint64) * np.uint64((1 << 32) // parts + 1))
                 found = [(i, _packed(np.diff(hashes[a:b], prepend=np.uint64(0))), _packed(owners[a:b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-                found.append((home % parts, rows["row"].to_numpy(np.int64).tobytes(), sizes.tobytes()))
+                ids = rows["doc_id"].astype("Int64")
+                numbers = np.stack([rows["row"].to_numpy(np.int64), sizes, ids.fillna(0).to_numpy(np.int64), ids.isna().to_numpy(np.int64)])
+                found.append((home % parts, numbers.tobytes(), b""))
                 yield pd.DataFrame({"part": [f[0] for f in found], "home": home, "kind": [1] * (len(found) - 1) + [0],
                                     "first": [f[1] for f in found], "second": [f[2] for f in found]})
     return emit
@@ -60,13 +62,14 @@ def _emit(length: int, parts: int):
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Sends the shingles of a hash range that occur in more than one document back to their documents."""
-    hashes, owners, homes = [], [], []
+    hashes, owners, homes, names = [], [], [], []
     for batch in batches:
         yield batch.loc[batch["kind"] == 0, ["home", "kind", "first", "second"]].assign(third=b"")
         for row in batch[batch["kind"] == 1].itertuples():
             hashes.append(np.cumsum(_unpacked(row.first, np.uint64)))
             owners.append(_unpacked(row.second, np.uint16))
-            homes.append(np.full(len(owners[-1]), row.home, np.int64))
+            homes.append(np.full(len(owners[-1]), len(names), np.int32))
+            names.append(row.home)
     if not hashes:
         return
     hashes, owners, homes = map(np.concatenate, (hashes, owners, homes))
@@ -80,7 +83,7 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     hashes, owners, homes, counts = hashes[order], owners[order], homes[order], counts[order]
     edges = np.flatnonzero(np.concatenate([[True], homes[1:] != homes[:-1], [True]])) if len(homes) else []
     for a, b in zip(edges, edges[1:]):
-        yield pd.DataFrame({"home": [homes[a]], "kind": [1], "first": [_packed(np.diff(hashes[a:b], prepend=np.uint64(0)))],
+        yield pd.DataFrame({"home": [names[homes[a]]], "kind": [1], "first": [_packed(np.diff(hashes[a:b], prepend=np.uint64(0)))],
                             "second": [_packed(owners[a:b])], "third": [_packed(np.minimum(counts[a:b], 2**32 - 1).astype(np.uint32))]})
 
 
@@ -91,27 +94,27 @@ def _order(percent: int):
         for batch in batches:
             for row in batch.itertuples():
                 if row.kind == 0:
-                    known[row.home] = (np.frombuffer(row.first, np.int64), np.frombuffer(row.second, np.int64))
+                    known[row.home] = np.frombuffer(row.first, np.int64).reshape(4, -1)
                 else:
                     held[row.home].append((np.cumsum(_unpacked(row.first, np.uint64)), _unpacked(row.second, np.uint16), _unpacked(row.third, np.uint32)))
-        for home, (rows, sizes) in known.items():
+        for home, (rows, sizes, ids, missing) in known.items():
             parts = held.pop(home, [])
             hashes, owners, counts = (np.concatenate([p[i] for p in parts]) if parts else np.zeros(0, np.uint64) for i in range(3))
             by = np.lexsort((hashes, counts, owners))
             hashes, ends = hashes[by].view(np.int64), np.searchsorted(owners[by], np.arange(len(rows) + 1))
             single = sizes - np.diff(ends)
             prefix = np.maximum(sizes + (-percent * sizes // 100) + 1 - single, 0) * (sizes > 0)
-            yield pd.DataFrame({"row": rows, "size": sizes, "single": single, "prefix": np.minimum(prefix, np.diff(ends)),
+            yield pd.DataFrame({"row": rows, "doc_id": pd.Series(ids, dtype="Int64").mask(missing == 1), "size": sizes, "single": single, "prefix": np.minimum(prefix, np.diff(ends)),
                                 "shingles": [hashes[a:b] if p else None for a, b, p in zip(ends, ends[1:], prefix)]})
     return order
 
 
 def repeated_shingles(docs: DataFrame, length: int, percent: int) -> DataFrame:
-    """Per ``row`` of ``docs`` (row, text): set size, shingles no other document has, prefix length and repeated shingles."""
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sent = docs.select("row", "text").mapInPandas(_emit(length, parts), "part int, home long, kind int, first binary, second binary")
+    """Per ``row`` of ``docs`` (row, doc_id, text): set size, shingles no other document has, prefix length and repeated shingles."""
+    parts = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sent = docs.select("row", F.col("doc_id").cast("long"), "text").mapInPandas(_emit(length, parts), "part int, home long, kind int, first binary, second binary")
     back = sent.repartition(parts, "part").mapInPandas(_count, "home long, kind int, first binary, second binary, third binary")
-    return back.repartition(parts, "home").mapInPandas(_order(percent), "row long, size long, single long, prefix int, shingles array<long>")
+    return back.repartition(parts, "home").mapInPandas(_order(percent), "row long, doc_id long, size long, single long, prefix int, shingles array<long>")
 
 
 def _reaches(overlap: Column, one: Column, other: Column, percent: int) -> Column:
@@ -132,7 +135,7 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     Returns doc_id, n_shingles and component_id, the smallest doc_id that links lead to. Documents
     without words or text have no shingles and stand alone, as do those without an id (NULL).
     """
-    rows = stored(docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id()), "numbered-texts")
+    rows = docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id())
     found = stored(repeated_shingles(rows, length, percent), "repeated-shingles")
     able = found.where("prefix > 0")
     # Equal sets without any shingle of their own are one vertex.
@@ -161,7 +164,7 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     pairs = pairs.select(F.col("x.row").alias("a"), F.col("y.row").alias("b")).distinct()
     more = _linked(pairs, sets, percent)
     groups = components(links.unionByName(more).unionByName(copies))
-    named = rows.select("row", "doc_id").join(found.select("row", "size"), "row").join(groups.withColumnRenamed("node", "row"), "row", "left")
+    named = found.select("row", "doc_id", "size").join(groups.withColumnRenamed("node", "row"), "row", "left")
     named = stored(named.withColumn("label", F.coalesce("label", "row")), "group-members")
     lowest = named.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     return named.join(lowest, "label").select("doc_id", F.col("size").alias("n_shingles"), "component_id")
