@@ -109,7 +109,7 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     """How much of each document consists of benchmark text.
 
     Per row of ``docs``: doc_id, n_words, n_hit (words inside a shared run), n_items, items_sha256
-    (of the sorted, comma-joined item ids) and contaminated, which needs a hit and at least one hit
+    (of the sorted, comma-joined item ids), row_key (a hash of id and text) and contaminated, which needs a hit and at least one hit
     word in ``MIN_SHARE``. A NULL or empty text has no words and is not contaminated.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
@@ -126,7 +126,13 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     return result.select(
         "doc_id", "n_words", "n_hit", F.greatest(F.coalesce(F.size("item_ids"), F.lit(0)), F.lit(0)).cast("long").alias("n_items"),
         F.sha2(ids.cast("binary"), 256).alias("items_sha256"),
-        ((F.col("n_hit") > 0) & (F.col("n_hit") * MIN_SHARE >= F.col("n_words"))).alias("contaminated"))
+        ((F.col("n_hit") > 0) & (F.col("n_hit") * MIN_SHARE >= F.col("n_words"))).alias("contaminated"), "row_key")
+
+
+def uncontaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that are not contaminated, with all their columns."""
+    bad = contamination(docs, items).where("contaminated").select(F.col("row_key").alias("_bad")).distinct()
+    return docs.join(bad, F.xxhash64(docs["doc_id"], docs["text"]) == F.col("_bad"), "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, base: str) -> DataFrame:

@@ -170,6 +170,13 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     return named.join(lowest, "label").select("doc_id", F.col("size").alias("n_shingles"), "component_id")
 
 
+def one_of_each_group(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
+    """Keeps the document with the smallest doc_id of every group of similar ones; rows without an id stay."""
+    groups = similar_groups(docs, length, percent)
+    extra = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+
+
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their shingles of four words."""
     return similar_groups(read_raw(spark, base, "documents"), 4, 85)
