@@ -34,14 +34,15 @@ def impute_report(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def standardize(df: DataFrame, cols: Sequence[str], fit_on: DataFrame | None = None) -> DataFrame:
-    """z-scores with the population deviation of ``fit_on`` (default: df); zero deviation gives 0."""
+    """z-scores with the population deviation of ``fit_on`` (default: df); a constant column gives 0."""
     source = df if fit_on is None else fit_on
     out = {}
     for c in cols:
         x = F.col(c).cast("double")
         mean = source.select(F.avg(x)).scalar()
         sd = source.select(F.stddev_pop(x)).scalar()
-        out[c] = F.when(x.isNull(), F.lit(None).cast("double")).when(sd == 0, F.lit(0.0)).otherwise((x - mean) / sd)
+        constant = source.select(F.min(x) == F.max(x)).scalar()
+        out[c] = F.when(x.isNull(), F.lit(None).cast("double")).when(constant, F.lit(0.0)).otherwise((x - mean) / sd)
     return df.withColumns(out)
 
 

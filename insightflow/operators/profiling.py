@@ -15,9 +15,6 @@ from pyspark.sql.types import DoubleType, FloatType
 from insightflow.functions.columns import is_missing
 
 QUARTILES = (0.25, 0.5, 0.75)
-# Largest number of distinct values per group for which one task may hold a group's value map
-# (Spark's exact ``percentile``); above it quantiles are found by distributed ranks.
-IN_TASK_DISTINCT_LIMIT = 1_000_000
 
 
 def _long(row: DataFrame, specs: Sequence[tuple[Mapping[str, Column]]]) -> DataFrame:
@@ -91,27 +88,21 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(renamed, cond, how).drop(*[f"__r_{k}" for k in keys])
 
 
-def exact_quantiles(long: DataFrame, keys: Sequence[str], probs: Sequence[float], value: str = "value",
-                    in_task_limit: int | None = None) -> DataFrame:
+def exact_quantiles(long: DataFrame, keys: Sequence[str], probs: Sequence[float], value: str = "value") -> DataFrame:
     """Exact quantiles per group, interpolating linearly at rank p·(n - 1): keys..., ``__q`` (array).
 
-    Values are first counted per (group, value). When every group has at most ``in_task_limit``
-    distinct values (measured, not assumed), Spark's ``percentile`` finishes the job; otherwise
-    the ranks are found with range-partitioned running counts (``weighted_positions``) and only the
-    two values around each wanted rank are picked, so no task ever holds a whole group.
+    Values are first counted per (group, value). Their ranks come from range-partitioned running
+    counts (``weighted_positions``), and only the two values around each wanted rank are picked, so
+    no task ever holds a whole group.
     """
     from insightflow.operators.ranking import weighted_positions
 
-    limit = IN_TASK_DISTINCT_LIMIT if in_task_limit is None else in_task_limit
     keys = list(keys)
     if not keys:
         raise ValueError("exact_quantiles needs at least one group key")
     present = long.filter(F.col(value).isNotNull())
     counts = present.groupBy(*keys, F.col(value).alias("__x")).agg(F.count(F.lit(1)).alias("__c"))
-    widest = counts.groupBy(*keys).count().agg(F.max("count")).first()[0]
     probs_arr = F.array(*[F.lit(float(p)) for p in probs])
-    if widest is None or widest <= limit:
-        return counts.groupBy(*keys).agg(F.percentile(F.col("__x"), probs_arr, F.col("__c")).alias("__q"))
     sizes = counts.groupBy(*keys).agg(F.sum("__c").alias("__n"))
     last = F.col("__n") - 1
     wanted = sizes.select(*keys, F.transform(probs_arr, lambda p: F.struct(
@@ -184,6 +175,16 @@ def quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], exact:
         "column_name", F.col("p").cast("double").alias("p"), F.col("value").cast("double").alias("value"), "n")
 
 
+def varies(x: str, y: str) -> Column:
+    """Whether both columns hold different values over the rows where both are present.
+
+    Compares extremes: merged partial variances of a constant column are often slightly above 0.
+    """
+    both = F.col(x).isNotNull() & F.col(y).isNotNull()
+    ends = [(F.min(F.when(both, F.col(c))), F.max(F.when(both, F.col(c)))) for c in (x, y)]
+    return (ends[0][0] < ends[0][1]) & (ends[1][0] < ends[1][1])
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair (diagonal included) over rows where both values are present.
 
@@ -196,8 +197,9 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
              for i in range(len(cols)) for j in range(i, len(cols))]
     long = df.select(F.inline(F.array(*cells)))
     sums = long.groupBy("i", "j").agg(F.regr_count("y", "x").alias("n"), F.regr_sxx("y", "x").alias("sxx"),
-                                      F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy"))
-    valid = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+                                      F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy"),
+                                      varies("x", "y").alias("varies"))
+    valid = (F.col("n") >= 2) & F.col("varies")
     r = F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(
         F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))))
     names = F.array(*[F.lit(c) for c in cols])

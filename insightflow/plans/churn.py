@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from insightflow.operators import evaluation as E
 from insightflow.operators import models as M
 from insightflow.operators.explain import ensemble_shap
-from insightflow.operators.profiling import exact_quantiles
+from insightflow.operators.profiling import exact_quantiles, varies
 from insightflow.operators.features import attach_weights, balanced_weights, impute_mean, stratified_split
 from insightflow.plans.retention import retention_features_scaled
 from insightflow.session import fresh_path
@@ -159,8 +159,9 @@ def shap_summary(contributions: DataFrame) -> DataFrame:
     stats = contributions.groupBy("feature").agg(
         F.avg(F.abs(c)).alias("mean_abs"),
         F.regr_count("contribution", "value").alias("__n"), F.regr_sxx("contribution", "value").alias("__sxx"),
-        F.regr_syy("contribution", "value").alias("__syy"), F.regr_sxy("contribution", "value").alias("__sxy"))
-    direction = F.when((F.col("__n") >= 2) & (F.col("__sxx") > 0) & (F.col("__syy") > 0),
+        F.regr_syy("contribution", "value").alias("__syy"), F.regr_sxy("contribution", "value").alias("__sxy"),
+        varies("value", "contribution").alias("__varies"))
+    direction = F.when((F.col("__n") >= 2) & F.col("__varies"),
                        F.col("__sxy") / F.sqrt(F.col("__sxx") * F.col("__syy")))
     w = Window.orderBy(F.col("mean_abs").desc(), F.col("feature").asc())
     stats = stats.join(spread, "feature", "left")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from insightflow.functions.columns import days_since, normalize_key, parse_decimal_comma, strip_punctuation
-from insightflow.operators.cleaning import drop_missing, filter_range, sanitize_names
+from insightflow.operators.cleaning import drop_missing, filter_range
 from insightflow.operators.features import impute_report, standardize
 from insightflow.operators.relational import attach_period_rank
 from insightflow.session import fresh_path
@@ -158,11 +158,11 @@ def build_features(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, censored
         F.col("lastcompletedactivitydate").cast("double").alias("lastcompletedactivitydate"),
         F.col("canvaslastlogin").cast("double").alias("canvaslastlogin"),
         "Num_Courses", "Dropped_Courses", "avg_percentage_score", "courses_under_80",
-        F.col("HDI rank").cast("double").alias("HDI rank"),
-        F.col("Human Development Index (HDI) 2023").cast("double").alias("Human Development Index (HDI) 2023"),
+        F.col("HDI rank").cast("double").alias("HDI_rank"),
+        F.col("Human Development Index (HDI) 2023").cast("double").alias("Human_Development_Index_HDI_2023"),
         "is_enrolled_next_term",
     )
-    return sanitize_names(out)
+    return out
 
 
 def retention_features(spark: SparkSession, base: str, output_root: str | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:

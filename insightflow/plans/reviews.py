@@ -116,6 +116,10 @@ def key_cardinality(spark: SparkSession, base: str) -> DataFrame:
     return out
 
 
+# Star values are summed exactly as whole numbers with this many decimals.
+STAR_DECIMALS = 6
+
+
 def category_scorecard(spark: SparkSession, base: str) -> DataFrame:
     """Per category (NULL: businesses without one): joined rows, distinct businesses and rounded means.
 
@@ -136,7 +140,7 @@ def category_scorecard(spark: SparkSession, base: str) -> DataFrame:
               .join(per_business, F.col("id") == F.col("r_business_id"), "left"))
     weight = F.coalesce(F.col("n_reviews"), F.lit(1))
     aggs = [F.sum(weight).alias("total_business"), F.count_distinct("id").alias("distinct_business"),
-            F.sum(F.when(F.col("stars").isNotNull(), F.round(F.col("stars").cast("decimal(38,10)") * 10)
+            F.sum(F.when(F.col("stars").isNotNull(), F.round(F.col("stars").cast("decimal(38,10)") * 10**STAR_DECIMALS)
                          .cast("decimal(38,0)") * weight)).alias("s_stars"),
             F.sum(F.when(F.col("stars").isNotNull(), weight)).alias("n_stars"),
             F.sum(F.col("review_count").cast("decimal(38,0)") * weight).alias("s_reviews"),
@@ -146,7 +150,7 @@ def category_scorecard(spark: SparkSession, base: str) -> DataFrame:
                                                            [f"n_{v}" for v in votes])
     out = grouped.select(
         "category", F.col("total_business").cast("long").alias("total_business"), "distinct_business",
-        half_up_mean("s_stars", "n_stars", 2, 1).alias("stars_avg"),
+        half_up_mean("s_stars", "n_stars", 2, STAR_DECIMALS).alias("stars_avg"),
         half_up_mean("s_reviews", "n_reviews_col").alias("reviews_avg"),
         half_up_mean("s_useful", "n_useful").alias("useful_rate"),
         half_up_mean("s_cool", "n_cool").alias("cool_rate"),

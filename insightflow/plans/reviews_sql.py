@@ -89,7 +89,7 @@ WITH j AS (
   LEFT JOIN review r ON b.id = r.business_id),
 g AS (
   SELECT category, count(*) AS total_business, count(DISTINCT id) AS distinct_business,
-         sum(CAST(round(stars * 10) AS BIGINT)) AS s_stars, count(stars) AS n_stars,
+         sum(CAST(round(stars * 1000000) AS BIGINT)) AS s_stars, count(stars) AS n_stars,
          sum(review_count) AS s_reviews, count(review_count) AS n_reviews,
          sum(useful) AS s_useful, count(useful) AS n_useful,
          sum(cool) AS s_cool, count(cool) AS n_cool,
@@ -97,7 +97,7 @@ g AS (
   FROM j GROUP BY category)
 SELECT category, CAST(total_business AS BIGINT) AS total_business,
        CAST(distinct_business AS BIGINT) AS distinct_business,
-       {_half_up('s_stars', 'n_stars', 1)} AS stars_avg,
+       {_half_up('s_stars', 'n_stars', 6)} AS stars_avg,
        {_half_up('s_reviews', 'n_reviews')} AS reviews_avg,
        {_half_up('s_useful', 'n_useful')} AS useful_rate,
        {_half_up('s_cool', 'n_cool')} AS cool_rate,

@@ -6,6 +6,7 @@ import tempfile
 import duckdb
 import pytest
 
+from insightflow.plans.retention import student_term_aggregates
 from insightflow.session import build_session
 from insightflow.sources.tables import RAW_TABLES
 
@@ -41,19 +42,21 @@ def odd_base():
     return os.path.join(_data_root(), "odd")
 
 
-def duck_connection(base: str):
+def duck_connection(spark, base: str):
+    """The raw tables as views, and the student-term aggregates, which have hand-worked tests of their own."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in RAW_TABLES:
         path = os.path.join(base, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    con.register("student_terms", student_term_aggregates(spark, base).toArrow())
     return con
 
 
 @pytest.fixture(scope="session")
-def duck(base):
-    return duck_connection(base)
+def duck(spark, base):
+    return duck_connection(spark, base)
 
 
 def _norm(v):

@@ -88,22 +88,18 @@ def test_density_against_numpy(spark):
         assert math.isclose(r.density, want, rel_tol=1e-12)
 
 
-def test_distributed_quantiles_equal_in_task_quantiles(spark, features):
-    long = P.melt_numeric(features, FP.NUMERIC_FEATURES, keep=[FP.LABEL], name="feature")
+def test_quantiles_equal_numpy(spark, features):
+    long = P.melt_numeric(features, FP.NUMERIC_FEATURES, name="feature")
     probs = (0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0)
-    fast = {(r.feature, r[FP.LABEL]): r["__q"] for r in
-            P.exact_quantiles(long, ["feature", FP.LABEL], probs, in_task_limit=10 ** 9).collect()}
-    ranked = {(r.feature, r[FP.LABEL]): r["__q"] for r in
-              P.exact_quantiles(long, ["feature", FP.LABEL], probs, in_task_limit=0).collect()}
-    assert fast.keys() == ranked.keys()
-    for k in fast:
-        assert np.allclose(fast[k], ranked[k], rtol=1e-12, atol=1e-12), k
+    values = long.where("value is not null").toPandas().groupby("feature")["value"]
+    for r in P.exact_quantiles(long, ["feature"], probs).collect():
+        assert np.allclose(r["__q"], np.quantile(values.get_group(r.feature), probs), rtol=1e-12, atol=1e-12), r.feature
 
 
 def test_distributed_quantiles_small_groups(spark):
     rows = [("a", 5.0), ("b", 1.0), ("b", 1.0), ("b", 3.0), ("b", 10.0), (None, 2.0), (None, 4.0), ("c", None)]
     long = spark.createDataFrame(rows, "g string, value double")
-    got = {r.g: r["__q"] for r in P.exact_quantiles(long, ["g"], (0.25, 0.5, 1.0), in_task_limit=0).collect()}
+    got = {r.g: r["__q"] for r in P.exact_quantiles(long, ["g"], (0.25, 0.5, 1.0)).collect()}
     for g, vals in (("a", [5.0]), ("b", [1.0, 1.0, 3.0, 10.0]), (None, [2.0, 4.0])):
         assert np.allclose(got[g], np.quantile(vals, [0.25, 0.5, 1.0])), (g, got[g])
     assert "c" not in got

@@ -9,8 +9,8 @@ from tests.conftest import duck_connection, match_sql
 
 
 @pytest.fixture(scope="module")
-def odd_duck(odd_base):
-    return duck_connection(odd_base)
+def odd_duck(spark, odd_base):
+    return duck_connection(spark, odd_base)
 
 
 @pytest.fixture(scope="module")

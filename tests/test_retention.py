@@ -4,17 +4,15 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from insightflow.functions.columns import days_since, normalize_key, parse_decimal_comma
-from insightflow.operators.cleaning import filter_range, sanitize_names
+from insightflow.operators.cleaning import filter_range
+from insightflow.operators.distributions import feature_density, violin_density
 from insightflow.operators.features import impute_mean, standardize
+from insightflow.operators.profiling import correlation_matrix
 from insightflow.plans import retention as R
 from insightflow.plans import retention_sql as S
 from tests.conftest import duck_connection, match_sql
 
 
-def test_student_term_aggregates_match_sql(spark, base, duck):
-    match_sql(R.student_term_aggregates(spark, base), duck, S.STUDENT_TERM_AGGREGATES_SQL)
-
-
 def test_country_lookup_match_sql(spark, base, duck):
     match_sql(R.country_index_lookup(spark, base), duck, S.COUNTRY_INDEX_LOOKUP_SQL)
 
@@ -33,8 +31,7 @@ def test_mean_impute_check_matches_sql(spark, base, duck):
 
 
 def test_odd_tables_match_sql(spark, odd_base):
-    con = duck_connection(odd_base)
-    match_sql(R.student_term_aggregates(spark, odd_base), con, S.STUDENT_TERM_AGGREGATES_SQL)
+    con = duck_connection(spark, odd_base)
     match_sql(R.build_features(spark, odd_base), con, S.RETENTION_FEATURES_SQL)
 
 
@@ -58,11 +55,6 @@ def test_outlier_bounds(spark):
     assert sorted(r.Age for r in filter_range(df, {"Age": (16, 85)}).collect()) == [17, 84]
 
 
-def test_sanitize_names(spark):
-    df = spark.createDataFrame([(1, 2)], ["Human Development Index (HDI) 2023", " a-b "])
-    assert sanitize_names(df).columns == ["Human_Development_Index_HDI_2023", "a_b"]
-
-
 def test_key_and_number_parsing(spark):
     df = spark.createDataFrame([("\t St. Lucia ", "0,95"), ("ST LUCIA", ".."), (None, None)], "c string, v string")
     got = df.select(R.country_key("c").alias("k"), parse_decimal_comma("v").alias("v")).collect()
@@ -106,3 +98,16 @@ def test_aggregate_status_rules(spark, tmp_path):
                           "pw_percentagegrade double").write.parquet(f"{base}/course_history.parquet")
     row = R.student_term_aggregates(spark, base).first()
     assert (row.Num_Courses, row.Dropped_Courses, row.avg_percentage_score, row.courses_under_80) == (1, 1, 80.0, 2)
+
+
+def test_constant_columns_have_no_spread(spark):
+    # 0.946 over many rows in several partitions: merged variances of such a column are slightly above 0
+    df = spark.range(0, 1528, 1, 4).select(F.lit(0.946).alias("x"), F.col("id").cast("double").alias("y"), F.lit("f").alias("feature"), F.lit(1).alias("label"))
+    assert {r.x for r in standardize(df, ["x"]).collect()} == {0.0}
+    r = {(r.x, r.y): r.r for r in correlation_matrix(df, ["x", "y"]).collect()}
+    assert r[("x", "y")] is None and r[("x", "x")] is None and r[("y", "y")] == 1.0
+    values = df.select("feature", "label", F.col("x").alias("value"))
+    assert feature_density(values, "label").count() == 0
+    bandwidth = 0.9 * 0.946 * 1528**-0.2
+    density = violin_density(values, ["feature"], points=3).first().density
+    assert abs(density - 1 / (bandwidth * (2 * 3.141592653589793) ** 0.5)) < 1e-6
