@@ -154,5 +154,7 @@ def archive_pages(spark: SparkSession, base: str) -> DataFrame:
     read = stored(read, "archived-pages")
     kept = read.where("record_type = 'response'").groupBy(F.col("page_id").alias("refers_to")).agg(
         F.max("payload_bytes").alias("kept_bytes"), F.max("payload_digest").alias("kept_digest"))
-    return read.join(kept, "refers_to", "left").select(
-        "page_id", F.coalesce("payload_bytes", "kept_bytes").alias("payload_bytes"), F.coalesce("payload_digest", "kept_digest").alias("payload_digest"), "record_type", "refers_to")
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    revisits = read.where("refers_to is not null").drop("payload_bytes", "payload_digest").join(kept, "refers_to", "left")
+    revisits = revisits.withColumnsRenamed({"kept_bytes": "payload_bytes", "kept_digest": "payload_digest"})
+    return read.where("refers_to is null").select(columns).unionByName(revisits.select(columns))
