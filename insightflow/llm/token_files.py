@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from insightflow.llm.storage import stored
 from insightflow.sources.tables import read_raw
 
-BLOCK = 4096
+BLOCK = 1024
 CHUNK_IDS = 2_000_000
-SLOTS = 4096
+SLOTS = 1024
 END_ID = 2
 CACHED_WORDS = 200_000
 NO_ID = -(2**63)
@@ -38,7 +38,8 @@ class _Coder:
 
     def __init__(self, lanes: int, data: list[bytes] | None = None) -> None:
         self.low, self.high = np.zeros(lanes, np.int64), np.full(lanes, 0xFFFFFFFF, np.int64)
-        self.out, self.at = np.zeros((lanes, 3 * BLOCK // 2 + 16), np.uint8), np.zeros(lanes, np.int64)
+        # A step codes up to three bits, each of at most 12 bits' length.
+        self.out, self.at = np.zeros((lanes, 5 * BLOCK + 16), np.uint8), np.zeros(lanes, np.int64)
         if data is not None:
             for row, part in zip(self.out, data):
                 row[: len(part)] = np.frombuffer(part, np.uint8)
