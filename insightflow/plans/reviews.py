@@ -212,3 +212,24 @@ def top_reviewers(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
     order = [F.col("reviews").desc(), F.col("user_id").asc()]
     top = counts.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"), "user_id", "reviews")
+
+
+USER_COLUMNS = ("name", "review_count", "yelping_since", "useful", "funny", "cool", "fans", "average_stars",
+                *(f"compliment_{c}" for c in ("hot", "more", "profile", "cute", "list", "note", "plain", "cool", "funny", "writer", "photos")))
+
+
+def top_users_by_fans(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """The k users with the most fans (NULL last, ties by id), numbered from 1."""
+    users = read_raw(spark, base, "user").select("id", "name", "fans", "review_count")
+    order = [F.col("fans").desc_nulls_last(), F.col("id").asc()]
+    position = F.row_number().over(Window.orderBy(*order))
+    return users.orderBy(*order).limit(k).select(position.alias("position"), "id", "name", "fans", "review_count")
+
+
+def user_null_check(spark: SparkSession, base: str) -> DataFrame:
+    """Users with (1) and without (0) a missing value; NaN counts as missing in the average rating."""
+    users = read_raw(spark, base, "user")
+    missing = F.isnan(F.coalesce("average_stars", F.lit(0.0)))
+    for c in USER_COLUMNS:
+        missing = missing | F.col(c).isNull()
+    return users.groupBy(missing.cast("int").alias("flag")).agg(F.count(F.lit(1)).alias("user_rows"))

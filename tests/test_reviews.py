@@ -1,3 +1,5 @@
+import datetime
+
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -65,3 +67,14 @@ def test_scorecard_counts_once_per_review(spark, tmp_path):
     spark.createDataFrame([Row(business_id="a", useful=1, cool=0, funny=0)] * 3).write.parquet(f"{base}/review.parquet")
     row = V.category_scorecard(spark, base).first()
     assert (row.category, row.total_business, row.distinct_business, row.stars_avg) == ("Food", 4, 2, 4.0)
+
+
+def test_user_queries_on_worked_rows(spark, tmp_path):
+    # made-up users: ties, missing fans, a NaN rating
+    numbers = [c for c in V.USER_COLUMNS if c not in ("name", "yelping_since", "fans", "average_stars")]
+    schema = "id string, name string, fans int, average_stars double, yelping_since date, " + ", ".join(f"{c} int" for c in numbers)
+    day, ones = datetime.date(2020, 1, 1), [1] * len(numbers)
+    rows = [("b", "x", 5, 3.0), ("a", "x", 5, 4.0), ("c", "", None, 2.0), ("d", "y", 9, float("nan"))]
+    spark.createDataFrame([(*r, day, *ones) for r in rows], schema).write.parquet(f"{tmp_path}/user.parquet")
+    assert [(r.position, r.id) for r in V.top_users_by_fans(spark, str(tmp_path), 3).collect()] == [(1, "d"), (2, "a"), (3, "b")]
+    assert {r.flag: r.user_rows for r in V.user_null_check(spark, str(tmp_path)).collect()} == {0: 2, 1: 2}
