@@ -33,7 +33,7 @@ def test_review_queries_match_sql(spark, base, duck, job, sql, ordered):
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 def test_review_queries_on_odd_tables(spark, odd_base, job, sql, ordered):
-    match_sql(job(spark, odd_base), duck_connection(odd_base), sql, ordered=ordered)
+    match_sql(job(spark, odd_base), duck_connection(spark, odd_base), sql, ordered=ordered)
 
 
 def test_star_bands(spark):

@@ -18,7 +18,7 @@ def test_profiles_match_sql(spark, base, duck, job, sql):
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_profiles_on_odd_tables(spark, odd_base, job, sql):
-    match_sql(job(spark, odd_base), duck_connection(odd_base), sql)
+    match_sql(job(spark, odd_base), duck_connection(spark, odd_base), sql)
 
 
 def test_stored_schema_matches_column_lists(spark, base):

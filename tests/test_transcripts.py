@@ -108,7 +108,7 @@ def test_loads_match_sql(spark, base, duck):
 def test_landing_profile_matches_sql(spark, base, duck, odd_base):
     match_sql(T.transcript_landing_profile(spark, base), duck, S.TRANSCRIPT_LANDING_PROFILE_SQL)
     from tests.conftest import duck_connection
-    match_sql(T.transcript_landing_profile(spark, odd_base), duck_connection(odd_base), S.TRANSCRIPT_LANDING_PROFILE_SQL)
+    match_sql(T.transcript_landing_profile(spark, odd_base), duck_connection(spark, odd_base), S.TRANSCRIPT_LANDING_PROFILE_SQL)
 
 
 def test_landing_profile_counts(spark, feed):
