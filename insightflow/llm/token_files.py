@@ -27,7 +27,8 @@ BLOCK = 1024
 CHUNK_IDS = 2_000_000
 SLOTS = 1024
 END_ID = 2
-CACHED_WORDS = 200_000
+CACHED_WORDS = 500_000
+SENTENCE_MARKS = ".,;:!?$&"
 NO_ID = -(2**63)
 _SQUASH = np.clip(np.rint(4096 / (1 + np.exp(-np.arange(-2047, 2048) / 256))), 1, 4095).astype(np.int64)
 _STRETCH = np.clip(np.searchsorted(_SQUASH, np.arange(4096)) - 2047, -2047, 2047)
@@ -157,21 +158,30 @@ def decode_blocks(table: bytes, codes: bytes, plain: bytes) -> np.ndarray:
 
 
 def _tokenised(path: str):
-    """Encodes texts word by word, each distinct word once: the vocabulary never joins words across white space."""
+    """Encodes texts word by word, each distinct word once.
+
+    The vocabulary joins nothing across white space, nor a letter or digit with the marks after it.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer, known = Tokenizer.from_file(path), {}
 
+    def pieces(word: str) -> tuple[str, str]:
+        core = word.rstrip(SENTENCE_MARKS)
+        return (core, word[len(core) :]) if core[-1:].isalnum() else (word, "")
+
     def encode(texts: list[str]) -> list[np.ndarray]:
         split = [t.split() if t.isascii() and t.isprintable() else t.replace("\n", " ").replace("\t", " ").split(" ") for t in texts]
-        new = list({w for words in split for w in words if w not in known})
+        new = {w: pieces(w) for words in split for w in words if w not in known}
         if len(known) + len(new) > CACHED_WORDS:
             known.clear()
-            new = list({w for words in split for w in words})
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            known.update((w, np.array(e.ids, np.uint32).tobytes()) for w, e in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)))
+            new = {w: pieces(w) for words in split for w in words}
+        parts = list({part for pair in new.values() for part in pair if part not in known})
+        for at in range(0, len(parts), 10_000):
+            some = parts[at : at + 10_000]
+            known.update((w, np.array(e.ids, np.uint32).tobytes()) for w, e in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)))
+        known.update((w, known[core] + known[marks]) for w, (core, marks) in new.items() if marks)
         return [np.frombuffer(b"".join([known[w] for w in words]), np.uint32) for words in split]
 
     return encode
