@@ -12,6 +12,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+
 def impute_mean(df: DataFrame, cols: Sequence[str], fit_on: DataFrame | None = None) -> DataFrame:
     """Casts columns to double and fills NULLs with the column mean of ``fit_on`` (default: df)."""
     source = df if fit_on is None else fit_on
@@ -81,7 +82,8 @@ def stratified_split(df: DataFrame, label: str | None, keys: Sequence[str], test
     quotas = quotas.withColumn("__quota", F.col("__base") + F.when(F.row_number().over(w_frac) <= remaining, 1).otherwise(0))
 
     ranked = weighted_positions(work, ["__cls"], "__ord", "__one")
-    out = ranked.join(quotas.select(F.col("__cls").alias("__q_cls"), "__quota"),
+    # One row per class of the label: small whatever the data size, and rows stay where they are.
+    out = ranked.join(F.broadcast(quotas.select(F.col("__cls").alias("__q_cls"), "__quota")),
                       ranked["__cls"].eqNullSafe(F.col("__q_cls")))
     out = out.withColumn(split_col, F.when(F.col("__start") < F.col("__quota"), "test").otherwise("train"))
     return out.drop("__cls", "__ord", "__one", "__start", "__q_cls", "__quota")
@@ -98,5 +100,5 @@ def balanced_weights(df: DataFrame, label: str) -> DataFrame:
 
 
 def attach_weights(df: DataFrame, label: str, weights: DataFrame, weight_col: str = "weight") -> DataFrame:
-    """Adds each row's class weight (a join on the label with the per-class weight table)."""
-    return df.join(weights.select(label, F.col("weight").alias(weight_col)), label, "left")
+    """Adds each row's class weight from the broadcast table of one row per class."""
+    return df.join(F.broadcast(weights.select(label, F.col("weight").alias(weight_col))), label, "left")

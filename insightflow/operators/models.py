@@ -8,7 +8,8 @@ from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.util import DefaultParamsReader
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 FEATURES_COL = "features"
@@ -49,6 +50,11 @@ def fit_gradient_boosting(train: DataFrame, label: str, weight: str, rounds: int
     return gbt.fit(train)
 
 
+def load(spark: SparkSession, path: str) -> Model:
+    """A fitted model that was saved to ``path``, of whichever kind."""
+    return DefaultParamsReader.loadParamsInstance(path, spark)
+
+
 def score(model: Model, df: DataFrame) -> DataFrame:
     """Adds ``p0`` and ``p1``, the model's class probabilities."""
     out = model.transform(df)

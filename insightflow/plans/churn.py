@@ -74,10 +74,14 @@ def training_sets(spark: SparkSession, base: str, features) -> tuple[DataFrame,
     return stored.filter(F.col("split") == "train"), stored.filter(F.col("split") == "test")
 
 
-def churn_logistic_model(spark: SparkSession, base: str) -> DataFrame:
-    """Coefficients of the balanced L2 logistic regression on all modelling features."""
+def churn_logistic_model(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
+    """Coefficients of the balanced L2 logistic regression on all modelling features.
+
+    The fitted model is kept at ``model_path`` (default: a new shared folder) for ``models.load``.
+    """
     train, _ = training_sets(spark, base, ALL_FEATURES)
     model = M.fit_logistic(train, LABEL, "weight")
+    model.save(model_path or fresh_path(spark, "churn_logistic_model"))
     return M.coefficients(spark, model, ALL_FEATURES)
 
 
@@ -97,8 +101,8 @@ class ChurnRun:
 
 
 def churn_model(spark: SparkSession, base: str, kind: str = "forest", threshold: float = DEFAULT_THRESHOLD,
-                explain: bool = True) -> ChurnRun:
-    """Trains a forest or boosted model on the train rows and evaluates it on the test rows."""
+                explain: bool = True, model_path: str | None = None) -> ChurnRun:
+    """Trains a forest or boosted model on the train rows, keeps it and evaluates it on the test rows."""
     train, test = training_sets(spark, base, TREE_FEATURES)
     if kind == "forest":
         model = M.fit_random_forest(train, LABEL, "weight", trees=200, seed=SEED)
@@ -106,6 +110,7 @@ def churn_model(spark: SparkSession, base: str, kind: str = "forest", threshold:
         model = M.fit_gradient_boosting(train, LABEL, "weight", rounds=100, depth=3, rate=0.1, seed=SEED)
     else:
         raise ValueError(f"unknown model kind: {kind}")
+    model.save(model_path or fresh_path(spark, f"churn_{kind}_model"))
     scored = M.score(model, test).select(*KEYS, LABEL, "p0", "p1")
     scored = publish(E.apply_threshold(scored, threshold), fresh_path(spark, f"churn_{kind}_scored"))
     y = scored.withColumnRenamed(LABEL, "y")
@@ -137,18 +142,25 @@ def churn_forest_model(spark: SparkSession, base: str, threshold: float = DEFAUL
     return run.scored
 
 
-def churn_boosting_model(spark: SparkSession, base: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+def churn_boosting_model(spark: SparkSession, base: str, threshold: float = DEFAULT_THRESHOLD,
+                         model_path: str | None = None) -> DataFrame:
     """Scored test rows of the boosted model; evaluation, importance and contributions are published beside."""
-    run = churn_model(spark, base, "boosting", threshold)
+    run = churn_model(spark, base, "boosting", threshold, model_path=model_path)
     _publish_evaluation(spark, run, "boosting")
     return run.scored
 
 
-def churn_feature_importance(spark: SparkSession, base: str) -> DataFrame:
+def churn_feature_importance(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
+    """Importance in the boosted model kept at ``model_path``; without one, a model is fitted."""
+    if model_path:
+        return M.feature_importance(spark, M.load(spark, model_path), TREE_FEATURES)
     return churn_model(spark, base, "boosting", explain=False).importance
 
 
-def churn_tree_shap(spark: SparkSession, base: str) -> DataFrame:
+def churn_tree_shap(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
+    """Contributions to the test rows' scores by the boosted model kept at ``model_path``; without one, a model is fitted."""
+    if model_path:
+        return ensemble_shap(training_sets(spark, base, TREE_FEATURES)[1], M.load(spark, model_path), TREE_FEATURES, KEYS)
     return churn_model(spark, base, "boosting").contributions
 
 
@@ -169,8 +181,8 @@ def shap_summary(contributions: DataFrame) -> DataFrame:
                         direction.alias("direction"), F.row_number().over(w).cast("int").alias("position"))
 
 
-def churn_shap_summary(spark: SparkSession, base: str) -> DataFrame:
-    contributions = churn_tree_shap(spark, base)
+def churn_shap_summary(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
+    contributions = churn_tree_shap(spark, base, model_path)
     stored = publish(contributions, fresh_path(spark, "churn_boosting_contributions"))
     return shap_summary(stored)
 

@@ -139,8 +139,11 @@ def label_next_term(df: DataFrame, entity: str = "StudentNumber", rank: str = "t
 
 
 def build_features(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, censored_term: str = CENSORED_TERM) -> DataFrame:
-    """The unscaled labelled feature table (not yet written)."""
-    enriched = enriched_students(spark, base, as_of)
+    """The unscaled labelled feature table (not yet written).
+
+    The enriched rows are stored first, since the mean, the next-term lookup and the features all read them.
+    """
+    enriched = publish(enriched_students(spark, base, as_of), fresh_path(spark, "enriched_students"))
     filled_mean = enriched.select(F.avg(F.col("lastcompletedactivitydate").cast("double"))).scalar()
     cleaned = enriched.withColumn("lastcompletedactivitydate",
                                   F.coalesce(F.col("lastcompletedactivitydate").cast("double"), filled_mean))

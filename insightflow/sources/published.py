@@ -16,6 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 LOG = "_commits"
+# Stands for "whatever is current now", since None means that nothing was committed before.
+CURRENT: dict = {}
+
+
+class StaleCommit(RuntimeError):
+    """Another writer committed after this one had read the table."""
 
 
 def _log(root: str) -> str:
@@ -73,12 +79,19 @@ def write_version(df: DataFrame, root: str, fmt: str = "parquet") -> str:
     return path
 
 
-def commit(spark: SparkSession, root: str, data_path: str, previous: dict | None = None, **fields) -> int:
+def commit(spark: SparkSession, root: str, data_path: str, previous: dict | None = CURRENT, **fields) -> int:
     """Records ``data_path`` as the current version, with any extra scalar fields.
 
-    ``previous`` is the commit the new version follows (read again when not given).
+    ``previous`` is the commit that the new version was made from, None for the first. When it is no
+    longer the latest, ``StaleCommit`` is raised and the table stays as it is; make the version anew
+    then. Without it, the new version replaces whatever is current. The log has no lock: two writers
+    that commit within the same moment can both pass this check.
     """
-    previous = previous if previous is not None else latest_commit(spark, root)
+    latest = latest_commit(spark, root)
+    if previous is CURRENT:
+        previous = latest
+    elif (latest or {}).get("version") != (previous or {}).get("version"):
+        raise StaleCommit(f"{root} has changed since this version was made")
     version = 1 if previous is None else int(previous["version"]) + 1
     record = {"version": version, "data_path": data_path,
               "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(), **fields}
