@@ -104,3 +104,19 @@ def test_repeated_lines_keep_their_first_occurrence(spark):
     got = {r.doc_id: r for r in fuzzy_lines.without_repeated_lines(documents(spark, texts)).collect()}
     assert got[0].text == texts[0] and got[1].text == "other text" and got[1].n_removed == 1
     assert got[3].text is None and got[3].n_lines == 0 and got[4].text == ""
+
+
+@pytest.mark.parametrize("n_words, least", [(3, 1.0), (8, 0.8), (20, 0.8), (60, 0.9)])
+def test_lines_at_the_edit_limit_are_found(spark, n_words, least):
+    # made-up lines; each second one has a fifth of its letters replaced at random places
+    rng = np.random.default_rng(n_words)
+    lines, letters = [], list("abcdefghijklmnopqrstuvwxyz")
+    for _ in range(100):
+        line = " ".join("".join(rng.choice(letters, rng.integers(3, 8))) for _ in range(n_words))
+        changed = list(line)
+        for i in rng.choice(len(line), len(line) // 5, replace=False):
+            changed[i] = str(rng.choice(letters))
+        lines += [line, "".join(changed)]
+    labels = dict(fuzzy_lines.line_groups(spark.createDataFrame(list(enumerate(lines)), "node long, line string")).collect())
+    found = [i in labels and labels[i] == labels.get(i + 1) for i in range(0, len(lines), 2)]
+    assert np.mean(found) >= least
