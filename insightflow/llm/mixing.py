@@ -26,9 +26,14 @@ STRIDES = (1_000_000_007, 998_244_353, 1_000_000_009)
 SOURCE = ["no_source", "source_name"]
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Adds ``row_key``, which tells rows apart where ids are missing or repeat; it holds once it is stored."""
+    return docs.withColumn("row_key", F.monotonically_increasing_id())
+
+
 def _sized(docs: DataFrame) -> DataFrame:
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    return docs.select("doc_id", F.col("source").isNull().alias("no_source"), F.coalesce("source", F.lit("")).alias("source_name"),
+    return docs.select("row_key", "doc_id", F.col("source").isNull().alias("no_source"), F.coalesce("source", F.lit("")).alias("source_name"),
                        words.alias("size"))
 
 
@@ -55,11 +60,11 @@ def source_targets(sized: DataFrame, passes: int = MAX_PASSES) -> DataFrame:
 def _placed(sized: DataFrame) -> DataFrame:
     """Each document's first word position within its source."""
     buckets = max(1, -(-sized.count() // BUCKET_ROWS))
-    dealt = sized.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "size"), F.lit(buckets)))
+    dealt = sized.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "size", F.when(F.col("doc_id").isNull(), F.col("row_key"))), F.lit(buckets)))
     before = Window.partitionBy(*SOURCE).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (dealt.groupBy(*SOURCE, "bucket").agg(F.sum("size").alias("words"))
                .select(*SOURCE, "bucket", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("offset")))
-    within = Window.partitionBy(*SOURCE, "bucket").orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy(*SOURCE, "bucket").orderBy("doc_id", "size", "row_key").rowsBetween(Window.unboundedPreceding, 0)
     return (dealt.join(offsets, [*SOURCE, "bucket"])
             .withColumn("begin", F.col("offset") + F.sum("size").over(within) - F.col("size")).drop("bucket", "offset"))
 
@@ -110,14 +115,14 @@ def block_draws(targets: DataFrame, seed: int = 17, block: int = BLOCK, passes:
 
 
 def mixed_pieces(placed: DataFrame, draws: DataFrame, block: int = BLOCK) -> DataFrame:
-    """The parts of documents that the mix takes: doc_id, pass, and word positions from (0) and to."""
+    """The parts of documents that the mix takes: row_key, size, pass, and word positions from (0) and to."""
     last = F.col("begin") + F.col("size") - 1
     parts = placed.where("size > 0").withColumn("block", F.explode(F.sequence(F.floor(F.col("begin") / block), F.floor(last / block))))
     # Draws grow with the words, though they come from a short list of sources: never broadcast them.
     taken = parts.join(draws.select(*SOURCE, "pass", "block").hint("merge"), [*SOURCE, "block"])
     low = F.greatest(F.col("block") * block, F.col("begin")) - F.col("begin")
     high = F.least((F.col("block") + 1) * block, last + 1) - F.col("begin")
-    return taken.select("doc_id", "size", "pass", low.alias("from"), high.alias("to"))
+    return taken.select("row_key", "size", "pass", low.alias("from"), high.alias("to"))
 
 
 def source_mix(docs: DataFrame) -> DataFrame:
@@ -125,10 +130,10 @@ def source_mix(docs: DataFrame) -> DataFrame:
 
     A NULL or blank text has size 0 and gives nothing; a NULL source is a source of its own.
     """
-    sized = stored(_sized(docs), "document-sizes")
+    sized = stored(_sized(_keyed(docs)), "document-sizes")
     targets = stored(source_targets(sized), "source-targets")
-    taken = mixed_pieces(_placed(sized), block_draws(targets)).groupBy("doc_id", "size").agg(F.sum(F.col("to") - F.col("from")).alias("taken"))
-    return (sized.join(targets, SOURCE).join(taken.hint("merge"), ["doc_id", "size"], "left")
+    taken = mixed_pieces(_placed(sized), block_draws(targets)).groupBy("row_key").agg(F.sum(F.col("to") - F.col("from")).alias("taken"))
+    return (sized.join(targets, SOURCE).join(taken.hint("merge"), "row_key", "left")
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
 
 
@@ -138,11 +143,12 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     A document taken whole keeps its text as it is; one of which the mix takes some blocks keeps
     those words, separated by single spaces. ``n_chars`` is counted anew where the table has it.
     """
-    sized = stored(_sized(docs), "document-sizes")
+    keyed = stored(_keyed(docs), "documents")
+    sized = stored(_sized(keyed), "document-sizes")
     pieces = mixed_pieces(_placed(sized), block_draws(stored(source_targets(sized), "source-targets")))
-    parts = (pieces.groupBy("doc_id", "size", "pass").agg(F.array_sort(F.collect_list(F.struct("from", "to"))).alias("parts"))
-             .groupBy("doc_id").agg(F.collect_list(F.struct("pass", "size", "parts")).alias("passes")))
-    held = docs.join(parts.hint("merge"), "doc_id").withColumn("taken", F.explode("passes"))
+    parts = (pieces.groupBy("row_key", "size", "pass").agg(F.array_sort(F.collect_list(F.struct("from", "to"))).alias("parts"))
+             .groupBy("row_key").agg(F.collect_list(F.struct("pass", "size", "parts")).alias("passes")))
+    held = keyed.join(parts.hint("merge"), "row_key").withColumn("taken", F.explode("passes"))
     words = F.split(F.regexp_replace("text", f"^{GAP}|{GAP}$", ""), GAP)
     whole = F.aggregate("taken.parts", F.lit(0).cast("long"), lambda n, p: n + p["to"] - p["from"]) == F.col("taken.size")
     cut = once(words, lambda w: F.array_join(F.flatten(F.transform(

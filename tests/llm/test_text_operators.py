@@ -120,3 +120,13 @@ def test_lines_at_the_edit_limit_are_found(spark, n_words, least):
     labels = dict(fuzzy_lines.line_groups(spark.createDataFrame(list(enumerate(lines)), "node long, line string")).collect())
     found = [i in labels and labels[i] == labels.get(i + 1) for i in range(0, len(lines), 2)]
     assert np.mean(found) >= least
+
+
+def test_mix_tells_rows_without_or_with_equal_ids_apart(spark):
+    rows = [(None, words(300), "a"), (None, words(300), "a"), (5, words(300), "a"), (5, words(300), "a"), (5, words(300), "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = mixing.source_mix(docs).collect()
+    assert len(taken) == 5 and all(0 < r.taken <= 3 * r.size for r in taken)
+    mixed = mixing.mixed_documents(docs).collect()
+    assert sum(r.doc_id is None for r in mixed) >= 2
+    assert sum(len(r.text.split()) for r in mixed) == sum(r.taken for r in taken) <= 1500
