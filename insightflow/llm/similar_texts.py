@@ -129,13 +129,8 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").where(_reaches(overlap, F.col("a_size"), F.col("b_size"), percent)).select("a", "b")
 
 
-def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
-    """Groups documents linked by a Jaccard similarity of at least ``percent`` over shingles of ``length`` words.
-
-    Returns doc_id, n_shingles and component_id, the smallest doc_id that links lead to. Documents
-    without words or text have no shingles and stand alone, as do those without an id (NULL).
-    """
-    rows = docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id())
+def _members(rows: DataFrame, length: int, percent: int) -> DataFrame:
+    """The group ``label`` and set ``size`` of every row of ``rows`` (row, doc_id, text)."""
     found = stored(repeated_shingles(rows, length, percent), "repeated-shingles")
     able = found.where("prefix > 0")
     # Equal sets without any shingle of their own are one vertex.
@@ -165,16 +160,30 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     more = _linked(pairs, sets, percent)
     groups = components(links.unionByName(more).unionByName(copies))
     named = found.select("row", "doc_id", "size").join(groups.withColumnRenamed("node", "row"), "row", "left")
-    named = stored(named.withColumn("label", F.coalesce("label", "row")), "group-members")
+    return stored(named.withColumn("label", F.coalesce("label", "row")), "group-members")
+
+
+def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
+    """Groups documents linked by a Jaccard similarity of at least ``percent`` over shingles of ``length`` words.
+
+    Returns doc_id, n_shingles and component_id, the smallest doc_id that links lead to. Documents
+    without words or text have no shingles and stand alone, as do those without an id (NULL).
+    """
+    named = _members(docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id()), length, percent)
     lowest = named.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     return named.join(lowest, "label").select("doc_id", F.col("size").alias("n_shingles"), "component_id")
 
 
 def one_of_each_group(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
-    """Keeps the document with the smallest doc_id of every group of similar ones; rows without an id stay."""
-    groups = similar_groups(docs, length, percent)
-    extra = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """Keeps the document with the smallest doc_id of every group of similar ones; rows without an id stay.
+
+    Rows are told apart by a stored key, so of rows that share an id only the similar ones go.
+    """
+    keyed = stored(docs.withColumn("row", F.monotonically_increasing_id()), "documents")
+    named = _members(keyed.select("row", "doc_id", "text"), length, percent).where("doc_id IS NOT NULL")
+    first = named.groupBy("label").agg(F.min(F.struct("doc_id", "row")).alias("first"))
+    extra = named.join(first, "label").where("row <> first.row").select("row")
+    return keyed.join(extra, "row", "left_anti").select(docs.columns)
 
 
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:

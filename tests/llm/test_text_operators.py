@@ -130,3 +130,9 @@ def test_mix_tells_rows_without_or_with_equal_ids_apart(spark):
     mixed = mixing.mixed_documents(docs).collect()
     assert sum(r.doc_id is None for r in mixed) >= 2
     assert sum(len(r.text.split()) for r in mixed) == sum(r.taken for r in taken) <= 1500
+
+
+def test_one_of_each_group_with_repeated_ids(spark):
+    rows = [(1, words(50)), (1, words(50)), (2, words(50)), (2, words(50, 500)), (None, words(50, 900))]
+    kept = similar_texts.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, words(50, 900)), (1, words(50)), (2, words(50, 500))]
