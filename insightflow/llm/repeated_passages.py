@@ -1,11 +1,12 @@
-"""Removal of passages that occur more than once, found with a family of suffix arrays.
+"""Removal of passages that occur more than once, found by joining fingerprints of sampled strings.
 
-Suffixes are sampled so that any two equal passages of ``PASSAGE`` bytes hold a sampled suffix at the
+Strings are sampled so that any two equal passages of ``PASSAGE`` bytes hold a sampled one at the
 same offset: of the strings of ``HEAD`` bytes inside a passage, the leftmost with the smallest
-fingerprint starts it. A suffix array lists the sampled suffixes of a batch in the order of their
-heads' fingerprints. Each new batch is merge-scanned against the arrays of earlier batches, and
-arrays of equal size are merged into one of twice the size. Suffixes whose heads occur again are
-then compared over all passages that they stand for. Fingerprints of 128 bits decide on equality.
+fingerprint, its head. No suffix array is built: heads are compared for equality only, since sorting
+the text behind every sampled place would store the input several times. Each batch of heads is
+joined with the levels of earlier batches, and levels of equal size are merged into one. Places
+whose heads occur again are then compared over all passages that they stand for. Fingerprints of
+128 bits decide on equality.
 """
 
 from __future__ import annotations
@@ -65,7 +66,7 @@ def _leftmost_smallest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The sampled suffixes of each text, with the first and last start of the passages each stands for."""
+    """The sampled places of each text, with the first and last start of the passages each stands for."""
     for batch in batches:
         found = []
         for row, text in zip(batch["row"], batch["text"]):
@@ -98,15 +99,15 @@ def _passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                     "start": first[place] + start, "single": single[place]})
 
 
-class SuffixArrays:
-    """Stored suffix arrays, the largest first; none has the size of another."""
+class HeadLevels:
+    """Stored tables of distinct heads, the largest first; none has the size of another."""
 
     def __init__(self) -> None:
         self.levels: list[tuple[int, DataFrame]] = []
 
     def add(self, places: DataFrame) -> DataFrame:
         """Adds a batch and returns the heads that it holds more than once or shares with earlier batches."""
-        array = stored(places.groupBy("head").agg((F.count("*") > 1).alias("again")).sortWithinPartitions("head"), "suffix-array")
+        array = stored(places.groupBy("head").agg((F.count("*") > 1).alias("again")).sortWithinPartitions("head"), "head-level")
         found = [array.where("again").select("head")]
         found += [array.join(level.select("head"), "head", "left_semi").select("head") for _, level in self.levels]
         size, equal = 1, [array]
@@ -115,7 +116,7 @@ class SuffixArrays:
             size *= 2
         if size > 1:
             merged = reduce(DataFrame.unionByName, equal).groupBy("head").agg(F.max("again").alias("again"))
-            array = stored(merged.sortWithinPartitions("head"), "suffix-array")
+            array = stored(merged.sortWithinPartitions("head"), "head-level")
         self.levels.append((size, array))
         return stored(reduce(DataFrame.unionByName, found).distinct(), "repeated-heads")
 
@@ -126,9 +127,9 @@ def repeated_spans(texts: DataFrame, batches: int = BATCHES) -> DataFrame:
     Places whose passages all occur again in one piece are settled by one fingerprint; only where
     texts begin to differ are single passages compared, one copy for each distinct piece.
     """
-    places, arrays = stored(texts.mapInPandas(_places, PLACE), "suffixes"), SuffixArrays()
+    places, arrays = stored(texts.mapInPandas(_places, PLACE), "places"), HeadLevels()
     heads = [arrays.add(places.where(F.pmod("row", F.lit(batches)) == i)) for i in range(batches)]
-    again = stored(places.join(reduce(DataFrame.unionByName, heads).distinct(), "head", "left_semi"), "repeated-suffixes")
+    again = stored(places.join(reduce(DataFrame.unionByName, heads).distinct(), "head", "left_semi"), "repeated-places")
     blocks = stored(again.groupBy("head", "block").agg(F.count("*").alias("n"), F.min(F.struct("row", "first", "last")).alias("place")), "blocks")
     whole = again.join(blocks.where("n > 1").select("head", "block"), ["head", "block"], "left_semi")
 
