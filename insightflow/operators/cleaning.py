@@ -35,25 +35,25 @@ def lowercase_names(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
-def filter_range(df: DataFrame, bounds: Mapping[str, tuple]) -> DataFrame:
-    """Keeps rows inside fixed bounds; each bound is ``(lo, hi)`` or ``(lo, hi, lo_closed, hi_closed)``.
+def range_condition(bounds: Mapping[str, tuple]) -> Column:
+    """Whether a row lies inside fixed bounds; each is ``(lo, hi)`` or ``(lo, hi, lo_closed, hi_closed)``.
 
     ``None`` leaves a side open-ended. A NULL value never passes (SQL three-valued logic).
     """
-    cond: Column | None = None
-    for name, spec in bounds.items():
-        lo, hi = spec[0], spec[1]
-        lo_closed = spec[2] if len(spec) > 2 else False
-        hi_closed = spec[3] if len(spec) > 3 else False
+    condition = F.lit(True)
+    for name, (lo, hi, *closed) in bounds.items():
+        lo_closed, hi_closed = closed or (False, False)
         col = _c(name)
-        parts = []
         if lo is not None:
-            parts.append(col >= lo if lo_closed else col > lo)
+            condition = condition & (col >= lo if lo_closed else col > lo)
         if hi is not None:
-            parts.append(col <= hi if hi_closed else col < hi)
-        for p in parts:
-            cond = p if cond is None else cond & p
-    return df if cond is None else df.filter(cond)
+            condition = condition & (col <= hi if hi_closed else col < hi)
+    return condition
+
+
+def filter_range(df: DataFrame, bounds: Mapping[str, tuple]) -> DataFrame:
+    """Keeps rows inside fixed bounds, given as for ``range_condition``."""
+    return df.filter(range_condition(bounds))
 
 
 def drop_missing(df: DataFrame, subset: Sequence[str]) -> DataFrame:

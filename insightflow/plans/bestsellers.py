@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from insightflow.functions.columns import composite_label, parse_currency, parse_thousands
 from insightflow.operators import distributions as D
@@ -17,8 +18,8 @@ from insightflow.operators import profiling as P
 from insightflow.operators.cleaning import audit_sentinel
 from insightflow.operators.ranking import factor_levels
 from insightflow.session import fresh_path
-from insightflow.sources.published import publish
-from insightflow.sources.tables import read_raw
+from insightflow.sources.published import publish, publish_readable
+from insightflow.sources.tables import read_raw, scan_typed_csv
 
 NUMERIC = ("user_rating", "reviews", "price", "price_r", "year")
 FACTORS = ("name", "author", "genre")
@@ -26,6 +27,19 @@ FACTORS = ("name", "author", "genre")
 GROUPED_SUMMARIES = (("top10", "price", "genre"), ("top10", "user_rating", "genre"), ("all", "price", "genre"),
                      ("all", "user_rating", "genre"), ("all", "reviews", "year"), ("all", "price", "year"))
 TOP_K = 10
+# The exported files' columns in their order; numbers that carry marks ('12,345', '$15') stay text.
+FILE_SCHEMA = "name string, author string, user_rating double, reviews string, price string, price_r string, year bigint, genre string"
+
+
+def load_list_files(spark: SparkSession, path: str, root: str) -> DataFrame:
+    """Loads exported comma-separated files into the typed table at ``root``, replacing what was there.
+
+    Every readable row is kept as often as it occurs. Records with a field too few or too many, or with
+    text in a number's place, go to the table's quarantine with their full text (``raw_line``).
+    """
+    schema = StructType.fromDDL(FILE_SCHEMA)
+    rows = scan_typed_csv(spark, path, schema)
+    return publish_readable(rows, root, F.col("raw_line").isNull(), schema.names, ["raw_line"])
 
 
 def parsed_list(spark: SparkSession, base: str) -> DataFrame:

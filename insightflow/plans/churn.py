@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,10 +17,11 @@ from insightflow.operators import evaluation as E
 from insightflow.operators import models as M
 from insightflow.operators.explain import ensemble_shap
 from insightflow.operators.profiling import exact_quantiles, varies
-from insightflow.operators.features import attach_weights, balanced_weights, impute_mean, stratified_split
-from insightflow.plans.retention import retention_features_scaled
-from insightflow.session import fresh_path
-from insightflow.sources.published import publish
+from insightflow.operators.distributions import row_positions
+from insightflow.operators.features import attach_weights, balanced_weights, impute_mean, standardize, stratified_split
+from insightflow.plans.retention import SCALED_COLUMNS, current_term_features, retention_features, retention_features_scaled
+from insightflow.session import fresh_path, table_path
+from insightflow.sources.published import commit, current_path, publish
 
 LABEL = "is_enrolled_next_term"
 KEYS = ("StudentNumber", "term_rank")
@@ -145,11 +147,40 @@ def churn_forest_model(spark: SparkSession, base: str, threshold: float = DEFAUL
 def churn_boosting_model(spark: SparkSession, base: str, threshold: float = DEFAULT_THRESHOLD,
                          model_path: str | None = None) -> DataFrame:
     """Scored test rows of the boosted model; evaluation, importance and contributions are published beside."""
-    run = churn_model(spark, base, "boosting", threshold, model_path=model_path)
+    path = model_path or fresh_path(spark, "churn_boosting_model")
+    run = churn_model(spark, base, "boosting", threshold, model_path=path)
+    commit(spark, table_path(spark, base, "churn_boosting_model"), path)
     _publish_evaluation(spark, run, "boosting")
     return run.scored
 
 
+def kept_churn_model(spark: SparkSession, base: str) -> Model:
+    """The boosted model that the last fit kept under its fixed name; fitted now only if there is none."""
+    root = table_path(spark, base, "churn_boosting_model")
+    path = current_path(spark, root)
+    if path is None:
+        path = fresh_path(spark, "churn_boosting_model")
+        churn_model(spark, base, "boosting", explain=False, model_path=path)
+        commit(spark, root, path)
+    return M.load(spark, path)
+
+
+def current_term_churn_risk(spark: SparkSession, base: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Students of the current term, those most likely to leave first; replaces the published list.
+
+    Features are scaled by the mean and deviation of the past terms' feature table, on which the model
+    was fitted. Positions come from range partitions with running offsets, not from one sorted task.
+    """
+    past = retention_features(spark, base)
+    current = standardize(current_term_features(spark, base), SCALED_COLUMNS, fit_on=past)
+    current = impute_mean(current, TREE_FEATURES)
+    scored = M.score(kept_churn_model(spark, base), M.assemble(current, TREE_FEATURES))
+    order = [F.col("p0").desc(), F.col("StudentNumber").asc_nulls_last()]
+    placed = row_positions(E.apply_threshold(scored, threshold).select("StudentNumber", "p0", "p1", "prediction"), order)
+    listed = placed.select((F.col("__row") + 1).alias("position"), "StudentNumber", "p0", "p1", "prediction")
+    return publish(listed, table_path(spark, base, "current_term_churn_risk"))
+
+
 def churn_feature_importance(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
     """Importance in the boosted model kept at ``model_path``; without one, a model is fitted."""
     if model_path:

@@ -8,17 +8,18 @@ outliers, labels each row with next-term enrolment and publishes the table unsca
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from insightflow.functions.columns import days_since, normalize_key, parse_decimal_comma, strip_punctuation
-from insightflow.operators.cleaning import drop_missing, filter_range
-from insightflow.operators.features import impute_report, standardize
+from insightflow.operators.cleaning import drop_missing, filter_range, range_condition
+from insightflow.operators.features import impute_mean, impute_report, standardize
 from insightflow.operators.relational import attach_period_rank
-from insightflow.session import fresh_path
+from insightflow.session import fresh_path, table_path
 from insightflow.sources.published import publish
-from insightflow.sources.tables import read_raw
+from insightflow.sources.tables import read_raw, write_overwrite
 
 # Reporting date for the day-count features; fixed so that reruns give the same table.
 DEFAULT_AS_OF = dt.date(2026, 1, 1)
@@ -28,6 +29,8 @@ TERMS = ("2025 Term 1", "2025 Term 2", "2025 Term 3", "2025 Term 4")
 CENSORED_TERM = "2025 Term 4"
 # Registration statuses: counted courses, dropped courses, statuses with a grade in the mean, excluded.
 POSTED, DROPPED, GRADED, FUTURE = "Grade Posted", "Dropped", ("Grade Posted", "Current"), "Future"
+# Columns that a row must have, by the cleaning step that drops rows without them.
+REQUIRED_COLUMNS = {"country_and_age": ("CountryName", "Age"), "index_and_login": ("HDI rank", "canvaslastlogin")}
 # Outlier bounds: 16 < age < 85 and average score <= 100.
 OUTLIER_BOUNDS = {"Age": (16, 85, False, False), "avg_percentage_score": (None, 100, False, True)}
 # Columns replaced by z-scores in the modelling table.
@@ -44,8 +47,8 @@ def country_key(c):
 
 
 def student_term_aggregates(spark: SparkSession, base: str, as_of: dt.date | str = DEFAULT_AS_OF,
-                            terms=TERMS) -> DataFrame:
-    """Per student and term: courses posted, dropped, mean grade and courses under 80.
+                            terms=TERMS, counted=(POSTED,)) -> DataFrame:
+    """Per student and term: courses of the ``counted`` statuses, dropped ones, mean grade and courses under 80.
 
     Course rows are reduced to one partial aggregate per (contact, term) before any join, so the
     largest table is combined map-side and shuffled once; the partial sums then follow the join
@@ -62,7 +65,7 @@ def student_term_aggregates(spark: SparkSession, base: str, as_of: dt.date | str
     )
     partial = kept.groupBy(F.col("mshied_studentid").alias("contactid"),
                            F.col("mshied_academicperiodidname").alias("AcademicPeriod")).agg(
-        F.count_if(status == F.lit(POSTED)).alias("n_posted"),
+        F.count_if(status.isin(*counted)).alias("n_posted"),
         F.count_if(status == F.lit(DROPPED)).alias("n_dropped"),
         F.sum(F.when(status.isin(*GRADED), grade)).alias("grade_sum"),
         F.count(F.when(status.isin(*GRADED), grade)).alias("grade_n"),
@@ -109,19 +112,23 @@ def country_index_lookup(spark: SparkSession, base: str) -> DataFrame:
     return best.select("country_key", "best.hdi_rank", "best.hdi_value")
 
 
-def enriched_students(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Aggregates with the index attached and rows lacking country, age, rank or login removed.
+def with_country_index(spark: SparkSession, base: str, students: DataFrame) -> DataFrame:
+    """Attaches each student row's index rank and value by its country key (NULL where there is none)."""
+    return (students.withColumn("country_key", country_key("CountryName"))
+            .join(country_index_lookup(spark, base), "country_key", "left")
+            .withColumnsRenamed({"hdi_rank": "HDI rank", "hdi_value": "Human Development Index (HDI) 2023"})
+            .drop("country_key"))
+
+
+def enriched_students(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, counted=(POSTED,)) -> DataFrame:
+    """The aggregates with the index attached and rows lacking country, age, rank or login removed.
 
     This is the frame the activity-day mean is taken over.
     """
-    agg = student_term_aggregates(spark, base, as_of)
-    lookup = country_index_lookup(spark, base)
-    enriched = (agg.withColumn("country_key", country_key("CountryName"))
-                .join(lookup, "country_key", "left")
-                .withColumnsRenamed({"hdi_rank": "HDI rank", "hdi_value": "Human Development Index (HDI) 2023"})
-                .drop("country_key"))
-    enriched = drop_missing(enriched, ["CountryName", "Age"])
-    return drop_missing(enriched, ["HDI rank", "canvaslastlogin"])
+    enriched = with_country_index(spark, base, student_term_aggregates(spark, base, as_of, counted=counted))
+    for columns in REQUIRED_COLUMNS.values():
+        enriched = drop_missing(enriched, columns)
+    return enriched
 
 
 def label_next_term(df: DataFrame, entity: str = "StudentNumber", rank: str = "term_rank",
@@ -138,40 +145,62 @@ def label_next_term(df: DataFrame, entity: str = "StudentNumber", rank: str = "t
     return labelled.withColumn(label, F.coalesce(F.col("__has_next"), F.lit(0)).cast("int")).drop("__has_next")
 
 
-def build_features(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, censored_term: str = CENSORED_TERM) -> DataFrame:
-    """The unscaled labelled feature table (not yet written).
+def cleaned_students(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, counted=(POSTED,)) -> DataFrame:
+    """Enriched rows of all terms with activity days filled, outliers removed and the term's rank attached.
 
-    The enriched rows are stored first, since the mean, the next-term lookup and the features all read them.
+    The enriched rows are stored first, since the mean and all later steps read them.
     """
-    enriched = publish(enriched_students(spark, base, as_of), fresh_path(spark, "enriched_students"))
-    filled_mean = enriched.select(F.avg(F.col("lastcompletedactivitydate").cast("double"))).scalar()
-    cleaned = enriched.withColumn("lastcompletedactivitydate",
-                                  F.coalesce(F.col("lastcompletedactivitydate").cast("double"), filled_mean))
-    cleaned = filter_range(cleaned, OUTLIER_BOUNDS)
-    terms = read_raw(spark, base, "academic_terms")
-    ranked = attach_period_rank(cleaned, terms, "AcademicPeriod", "termname", "rank")
-    ranked = ranked.withColumn("term_rank", F.col("term_rank").cast("int"))
-    labelled = label_next_term(ranked)
-    labelled = labelled.filter(F.col("AcademicPeriod") != F.lit(censored_term))
+    enriched = write_overwrite(enriched_students(spark, base, as_of, counted), fresh_path(spark, "enriched_students"))
+    cleaned = filter_range(impute_mean(enriched, ["lastcompletedactivitydate"]), OUTLIER_BOUNDS)
+    ranked = attach_period_rank(cleaned, read_raw(spark, base, "academic_terms"), "AcademicPeriod", "termname", "rank")
+    return ranked.withColumn("term_rank", F.col("term_rank").cast("int"))
+
+
+def model_columns(df: DataFrame) -> DataFrame:
+    """The columns of the feature table, under names without spaces or brackets, as far as ``df`` has them."""
     church = F.when(F.col("IsChurchMemberCMIS"), 1).otherwise(0).cast("int")
-    out = labelled.select(
-        "StudentNumber", "term_rank",
-        F.col("Age").cast("double").alias("Age"),
-        church.alias("IsChurchMemberCMIS"),
-        F.col("lastcompletedactivitydate").cast("double").alias("lastcompletedactivitydate"),
-        F.col("canvaslastlogin").cast("double").alias("canvaslastlogin"),
-        "Num_Courses", "Dropped_Courses", "avg_percentage_score", "courses_under_80",
-        F.col("HDI rank").cast("double").alias("HDI_rank"),
-        F.col("Human Development Index (HDI) 2023").cast("double").alias("Human_Development_Index_HDI_2023"),
-        "is_enrolled_next_term",
-    )
-    return out
+    columns = {
+        "Age": F.col("Age").cast("double"), "IsChurchMemberCMIS": church, "canvaslastlogin": F.col("canvaslastlogin").cast("double"),
+        "HDI_rank": F.col("HDI rank").cast("double"),
+        "Human_Development_Index_HDI_2023": F.col("Human Development Index (HDI) 2023").cast("double")}
+    return df.withColumns(columns).select(*[c for c in FEATURE_COLUMNS if c in df.columns or c in columns])
+
+
+def build_features(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, censored_term: str = CENSORED_TERM) -> DataFrame:
+    """The unscaled labelled feature table (not yet written)."""
+    labelled = label_next_term(cleaned_students(spark, base, as_of))
+    return model_columns(labelled.filter(F.col("AcademicPeriod") != F.lit(censored_term)))
+
+
+def current_term_features(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, term: str = CENSORED_TERM) -> DataFrame:
+    """Unscaled features of the term whose outcome is not yet known; courses still running count as courses."""
+    return model_columns(cleaned_students(spark, base, as_of, GRADED).filter(F.col("AcademicPeriod") == F.lit(term)))
 
 
 def retention_features(spark: SparkSession, base: str, output_root: str | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Builds the labelled feature table, publishes it as a new version and returns the stored rows."""
-    root = output_root or fresh_path(spark, "retention_features")
-    return publish(build_features(spark, base, as_of), root)
+    """Builds the labelled feature table, replaces the published one by it and returns the stored rows."""
+    return publish(build_features(spark, base, as_of), output_root or table_path(spark, base, "retention_features"))
+
+
+def retention_cleaning_funnel(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, censored_term: str = CENSORED_TERM) -> DataFrame:
+    """Rows and distinct students left after each cleaning step of the feature table.
+
+    Each row is given the number of the last step it passes. One aggregate per student then holds the
+    rows left after every step, so the joins run once and a student with many rows combines map-side.
+    """
+    rows = with_country_index(spark, base, student_term_aggregates(spark, base, as_of))
+    present = lambda columns: functools.reduce(lambda a, b: a & b, [F.col(f"`{c}`").isNotNull() for c in columns])
+    steps = {"aggregated": F.lit(True)} | {name: present(columns) for name, columns in REQUIRED_COLUMNS.items()}
+    steps |= {"outliers": range_condition(OUTLIER_BOUNDS), "known_outcome": F.col("AcademicPeriod") != F.lit(censored_term)}
+    passed, left = F.lit(True), []
+    for condition in steps.values():
+        passed = passed & condition
+        left.append(F.count_if(passed).alias(f"left_{len(left)}"))
+    students = rows.groupBy("StudentNumber").agg(*left)
+    known = F.col("StudentNumber").isNotNull()
+    totals = [F.struct(F.lit(i + 1).alias("step"), F.lit(name).alias("step_name"), F.coalesce(F.sum(f"left_{i}"), F.lit(0)).alias("rows"),
+                       F.count_if(known & (F.col(f"left_{i}") > 0)).alias("students")) for i, name in enumerate(steps)]
+    return students.agg(F.array(*totals).alias("steps")).select(F.inline("steps"))
 
 
 def scale_features(features: DataFrame, cols=SCALED_COLUMNS) -> DataFrame:
@@ -183,8 +212,7 @@ def retention_features_scaled(spark: SparkSession, base: str, output_root: str |
                               as_of=DEFAULT_AS_OF, features: DataFrame | None = None) -> DataFrame:
     """Publishes the scaled modelling table, computed from the stored unscaled table."""
     unscaled = features if features is not None else retention_features(spark, base, as_of=as_of)
-    root = output_root or fresh_path(spark, "retention_features_scaled")
-    return publish(scale_features(unscaled), root)
+    return publish(scale_features(unscaled), output_root or table_path(spark, base, "retention_features_scaled"))
 
 
 def mean_impute_check(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -13,13 +13,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from insightflow.functions.columns import band, half_up_mean, scaled_sum
-from insightflow.operators.profiling import min_max_avg, value_distribution
+from insightflow.operators.distributions import row_positions
+from insightflow.operators.profiling import min_max_avg, value_distribution, varies
 from insightflow.operators.relational import group_representative, ranked_totals, text_equals_ignoring_case, top_k
+from insightflow.session import table_path
+from insightflow.sources.published import publish_readable
 from insightflow.sources.tables import read_raw
 
 # Star bands of the rating cohorts: inclusive ranges and the label for everything else.
 STAR_BANDS = ((2, 3, "mid"), (4, 5, "good"))
 OTHER_BAND = "bad"
+WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+# Opening hours as stored: a weekday, then the times of opening and closing from 0:00 to 23:59.
+HOURS_PATTERN = rf"\A({'|'.join(WEEKDAYS)})\|([01]?[0-9]|2[0-3]):([0-5][0-9])-([01]?[0-9]|2[0-3]):([0-5][0-9])\z"
 # Default cohort category and the words counted in review texts.
 DEFAULT_CATEGORY = "Restaurants"
 DEFAULT_WORDS = ("love", "hate")
@@ -214,6 +220,53 @@ def top_reviewers(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"), "user_id", "reviews")
 
 
+def opening_minutes(hours: DataFrame) -> DataFrame:
+    """Adds ``weekday`` and the ``minutes`` open that an entry like ``Monday|11:00-21:00`` states.
+
+    A close before the open falls on the next day and counts for the named weekday. Both columns are
+    NULL for text of any other form and for two equal times.
+    """
+    part = lambda i: F.regexp_extract("hours", HOURS_PATTERN, i)
+    opened, closed = (part(i).try_cast("int") * 60 + part(i + 1).try_cast("int") for i in (2, 4))
+    minutes = F.when(opened != closed, F.pmod(closed - opened, F.lit(24 * 60)))
+    return hours.withColumn("minutes", minutes).withColumn("weekday", F.when(F.col("minutes").isNotNull(), part(1)))
+
+
+def opening_hours_by_band(spark: SparkSession, base: str) -> DataFrame:
+    """Per star band and weekday: businesses that state hours, those open that day and their mean hours.
+
+    Malformed entries go to a quarantine (``sources.published.read_quarantine``). All bands and weekdays
+    appear, also those without any business.
+    """
+    entries = opening_minutes(read_raw(spark, base, "business_hours").select("business_id", "hours").distinct())
+    entries = publish_readable(entries, table_path(spark, base, "opening_minutes"), F.col("minutes").isNotNull(),
+                               ["business_id", "weekday", "minutes"], ["business_id", "hours"])
+    banded = read_raw(spark, base, "business").select(F.col("id").alias("business_id"), band("stars", STAR_BANDS, OTHER_BAND).alias("band"))
+    # One row per business with its minutes by weekday: a business has no more than seven.
+    per_day = entries.groupBy("business_id", "weekday").agg(F.sum("minutes").alias("minutes"))
+    per_business = per_day.groupBy("business_id").agg(F.collect_list(F.struct("weekday", "minutes")).alias("days")).join(banded, "business_id")
+    sizes = per_business.groupBy("band").agg(F.count("*").alias("businesses"))
+    days = per_business.select("band", F.inline("days")).groupBy("band", "weekday").agg(F.count("*").alias("open_businesses"), (F.avg("minutes") / 60).alias("avg_hours"))
+    names = [name for *_, name in STAR_BANDS] + [OTHER_BAND]
+    grid = spark.range(1).select(F.explode(F.array(*map(F.lit, names))).alias("band")).select("band", F.explode(F.array(*map(F.lit, WEEKDAYS))).alias("weekday"))
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
+    return grid.join(sizes, "band", "left").join(days, ["band", "weekday"], "left").select("band", "weekday", count("businesses"), count("open_businesses"), "avg_hours")
+
+
+def review_fans_correlation(spark: SparkSession, base: str) -> DataFrame:
+    """All users numbered by fans (most first, ties by id), with the correlation of reviews written and fans.
+
+    The correlation ``r`` is the same in every row; it is NULL where fewer than two users have both values
+    or one of them never varies. Numbers come from range partitions, so no task holds all users.
+    """
+    users = read_raw(spark, base, "user").select("id", "name", "review_count", "fans")
+    sums = users.agg(varies("review_count", "fans").alias("varies"), F.regr_sxx("fans", "review_count").alias("sxx"),
+                     F.regr_syy("fans", "review_count").alias("syy"), F.regr_sxy("fans", "review_count").alias("sxy"))
+    r = sums.select(F.when(F.col("varies"), F.col("sxy") / F.sqrt("sxx") / F.sqrt("syy"))).scalar()
+    placed = row_positions(users, [F.col("fans").desc_nulls_last(), F.col("id").asc()])
+    return placed.select((F.col("__row") + 1).alias("position"), "id", "name", "review_count", "fans", r.alias("r"))
+
+
 USER_COLUMNS = ("name", "review_count", "yelping_since", "useful", "funny", "cool", "fans", "average_stars",
                 *(f"compliment_{c}" for c in ("hot", "more", "profile", "cute", "list", "note", "plain", "cool", "funny", "writer", "photos")))
 

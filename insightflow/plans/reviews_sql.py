@@ -137,3 +137,29 @@ SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, user_id ASC) AS INTEGER)
 FROM review WHERE user_id IS NOT NULL GROUP BY user_id
 ORDER BY reviews DESC, user_id ASC LIMIT 3
 """
+
+OPENING_HOURS_BY_BAND_SQL = """
+WITH entry AS (
+  SELECT DISTINCT business_id, hours, regexp_extract(hours, '^([A-Z][a-z]+)[|](\\d{1,2}):(\\d\\d)-(\\d{1,2}):(\\d\\d)$', ['weekday', 'h1', 'm1', 'h2', 'm2']) AS e
+  FROM business_hours WHERE regexp_full_match(hours, '[A-Z][a-z]+[|]\\d{1,2}:\\d\\d-\\d{1,2}:\\d\\d')),
+timed AS (
+  SELECT business_id, e.weekday AS weekday, e.h1::INT * 60 + e.m1::INT AS opened, e.h2::INT * 60 + e.m2::INT AS closed
+  FROM entry WHERE e.h1::INT < 24 AND e.h2::INT < 24 AND e.m1::INT < 60 AND e.m2::INT < 60),
+banded AS (
+  SELECT id AS business_id, CASE WHEN stars BETWEEN 2 AND 3 THEN 'mid' WHEN stars BETWEEN 4 AND 5 THEN 'good' ELSE 'bad' END AS band
+  FROM business),
+day AS (
+  SELECT band, business_id, weekday, sum(CASE WHEN closed > opened THEN closed - opened ELSE closed - opened + 1440 END) / 60 AS hours
+  FROM timed JOIN banded USING (business_id) WHERE opened <> closed GROUP BY ALL)
+SELECT b.band, w.weekday, (SELECT count(DISTINCT business_id) FROM day d WHERE d.band = b.band) AS businesses,
+       count(hours) AS open_businesses, avg(hours) AS avg_hours
+FROM (VALUES ('mid'), ('good'), ('bad')) b(band)
+CROSS JOIN (VALUES ('Monday'), ('Tuesday'), ('Wednesday'), ('Thursday'), ('Friday'), ('Saturday'), ('Sunday')) w(weekday)
+LEFT JOIN day d ON d.band = b.band AND d.weekday = w.weekday GROUP BY 1, 2
+"""
+
+REVIEW_FANS_CORRELATION_SQL = """
+SELECT row_number() OVER (ORDER BY fans DESC NULLS LAST, id) AS position, id, name, review_count, fans,
+       (SELECT corr(review_count, fans) FROM "user") AS r
+FROM "user"
+"""

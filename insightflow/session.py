@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -47,3 +48,13 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A path under the shared folder that no earlier run has used."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def table_path(spark: SparkSession, base: str, name: str) -> str:
+    """The fixed place of a published table or model made from the raw tables in ``base``.
+
+    Later runs find it there, also those of other sessions: Spark adds a folder for each application to
+    the shared one, so the place lies beside that.
+    """
+    source = hashlib.md5(base.rstrip("/").encode()).hexdigest()[:8]
+    return f"{shared_dir(spark).rsplit('/', 1)[0]}/tables/{source}/{name}"

@@ -10,8 +10,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -28,33 +29,31 @@ def _log(root: str) -> str:
     return f"{root.rstrip('/')}/{LOG}"
 
 
-def commits(spark: SparkSession, root: str) -> DataFrame | None:
-    """All commit records of a published table, or None when nothing was ever committed."""
+def _record(spark: SparkSession, root: str, version: int) -> dict | None:
+    """The commit record of one version, or None; of two writers' records the smaller text counts."""
     try:
-        return spark.read.json(f"{_log(root)}/*/part-*")
+        lines = spark.read.text(f"{_log(root)}/{version:010d}").collect()
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return None
         raise
+    return json.loads(min(r["value"] for r in lines)) if lines else None
 
 
-def latest_commit(spark: SparkSession, root: str) -> dict | None:
+def latest_commit(spark: SparkSession, root: str, known: dict | None = None) -> dict | None:
     """The commit record with the highest version, or None.
 
-    Only the file names of the log are listed; the one record with the highest (zero-padded)
-    version is read.
+    Versions are numbered without gaps and each has a folder of its own, so a few looks in growing
+    steps find the last one and the log is never listed. ``known`` is a commit to start from.
     """
-    try:
-        names = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                 .option("pathGlobFilter", "part-*").load(_log(root)).select("path"))
-        newest = names.agg(F.max("path").alias("p")).first()["p"]
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return None
-        raise
-    if newest is None:
-        return None
-    return json.loads(spark.read.text(newest).first()["value"])
+    found, step = known, 1
+    while step:
+        later = _record(spark, root, (0 if found is None else int(found["version"])) + step)
+        if later is not None:
+            found, step = later, step * 2
+        else:
+            step //= 2
+    return found
 
 
 def current_path(spark: SparkSession, root: str) -> str | None:
@@ -63,8 +62,18 @@ def current_path(spark: SparkSession, root: str) -> str | None:
 
 
 def read_current(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame | None:
-    path = current_path(spark, root)
-    return None if path is None else spark.read.format(fmt).load(path)
+    """The rows of the current version, without those in its quarantine; None when nothing was ever committed."""
+    last = latest_commit(spark, root)
+    if last is None:
+        return None
+    rows = spark.read.format(fmt).load(last["data_path"])
+    return rows.where("readable").select(*last["columns"]) if "columns" in last else rows
+
+
+def new_folder(root: str) -> str:
+    """A folder under ``root`` that no version has used."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{root.rstrip('/')}/data-{stamp}-{uuid.uuid4().hex[:12]}"
 
 
 def write_version(df: DataFrame, root: str, fmt: str = "parquet") -> str:
@@ -73,8 +82,7 @@ def write_version(df: DataFrame, root: str, fmt: str = "parquet") -> str:
     Nothing points at the folder until ``commit`` records it, so a stop after this step leaves the
     published table as it was.
     """
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    path = f"{root.rstrip('/')}/data-{stamp}-{uuid.uuid4().hex[:12]}"
+    path = new_folder(root)
     df.write.format(fmt).mode("errorifexists").save(path)
     return path
 
@@ -87,7 +95,7 @@ def commit(spark: SparkSession, root: str, data_path: str, previous: dict | None
     then. Without it, the new version replaces whatever is current. The log has no lock: two writers
     that commit within the same moment can both pass this check.
     """
-    latest = latest_commit(spark, root)
+    latest = latest_commit(spark, root, previous or None)
     if previous is CURRENT:
         previous = latest
     elif (latest or {}).get("version") != (previous or {}).get("version"):
@@ -96,7 +104,8 @@ def commit(spark: SparkSession, root: str, data_path: str, previous: dict | None
     record = {"version": version, "data_path": data_path,
               "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(), **fields}
     line = spark.range(1).select(F.lit(json.dumps(record)).alias("value")).coalesce(1)
-    line.write.mode("errorifexists").text(f"{_log(root)}/{version:010d}-{uuid.uuid4().hex[:8]}")
+    # Appending also completes a version whose writer stopped before its record was there.
+    line.write.mode("append").text(f"{_log(root)}/{version:010d}")
     return version
 
 
@@ -105,3 +114,20 @@ def publish(df: DataFrame, root: str, fmt: str = "parquet", **fields) -> DataFra
     path = write_version(df, root, fmt)
     commit(df.sparkSession, root, path, **fields)
     return df.sparkSession.read.format(fmt).load(path)
+
+
+def publish_readable(df: DataFrame, root: str, readable: Column, columns: Sequence[str], rejected: Sequence[str]) -> DataFrame:
+    """Publishes the readable rows at ``root`` and the others beside it as a quarantine; returns the readable ones.
+
+    Rows are written once, parted by whether they can be read. ``columns`` and ``rejected`` are the columns
+    that readers of the table and of the quarantine (``read_quarantine``) see.
+    """
+    path = write_version(df.withColumn("readable", F.coalesce(readable, F.lit(False))), root)
+    commit(df.sparkSession, root, path, columns=list(columns), rejected=list(rejected))
+    return df.sparkSession.read.parquet(path).where("readable").select(*columns)
+
+
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame | None:
+    """The rows set aside when the table at ``root`` was last published with ``publish_readable``."""
+    last = latest_commit(spark, root)
+    return None if last is None else spark.read.parquet(last["data_path"]).where("not readable").select(*last["rejected"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # The twelve raw tables of the four source systems, in the order they are profiled.
 RAW_TABLES = (
@@ -42,6 +42,20 @@ def scan_csv(spark: SparkSession, path: str, sep: str = ",", schema: StructType
     return reader.option("inferSchema", True).csv(path)
 
 
+def scan_typed_csv(spark: SparkSession, path: str, schema: StructType, raw: str = "raw_line") -> DataFrame:
+    """Reads delimited text with a header into the given columns, by position, and keeps unreadable records whole.
+
+    ``raw`` holds the full text of a record with too few or too many fields or with a value that is not
+    of its column's type, and is NULL for every other record. Text keeps its spaces, doubled quotes and
+    quoted line breaks; an empty field is NULL, a quoted empty one is empty text. A file is read by one
+    task, since a line break may lie inside quotes, so large exports should come in several files.
+    """
+    # Spark takes whatever equals the marker of missing values for NULL, so it must not be the empty text.
+    options = {"nullValue": "\0", "header": True, "enforceSchema": True, "multiLine": True, "escape": '"', "lineSep": "\n", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": raw,
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "maxCharsPerColumn": -1}
+    return spark.read.options(**options).schema(StructType([*schema.fields, StructField(raw, StringType())])).csv(path)
+
+
 def read_raw(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Reads one of the raw tables stored as ``{base}/{name}.parquet``."""
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")

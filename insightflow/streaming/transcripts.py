@@ -5,7 +5,8 @@ Three ways to keep the latest valid transcript per record:
 * ``incremental_load`` — one batch run after a stored high-water mark on the landing time; the
   output holds that batch alone (each run replaces the previous output).
 * ``upsert_load`` — each run merges its new rows into stored state by record id, so the output
-  holds the latest valid version of every record seen since the first mark.
+  holds the latest valid version of every record seen since the first mark. The state lies in
+  buckets by id, and a run rewrites only the buckets that its rows fall into.
 * ``stream_latest`` — Structured Streaming over landed files; the latest version per id lives in
   the streaming aggregation's state, so restarts resume from the checkpoint without loss or
   repeats and late rows are never cut.
@@ -21,6 +22,7 @@ partial row per task, not one task with all its rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +36,8 @@ from insightflow.sources.tables import read_raw
 DEFAULT_BOT = "Campus Companion"
 DEFAULT_MARK = dt.datetime(2025, 1, 6, tzinfo=dt.timezone.utc)
 KEY = "id"
+# Buckets of the merged state, fixed when a table is first written; a run rewrites only those it touches.
+BUCKETS = 16
 CUT_COLUMN = "sinkcreatedon"
 FEED_COLUMNS = ("id", "bot_conversationtranscriptid", "bot_conversationtranscriptidname", "content", "sinkcreatedon",
                 "sinkmodifiedon", "modifiedon", "versionnumber")
@@ -135,60 +139,77 @@ def incremental_load(spark: SparkSession, source: DataFrame, root: str, bot: str
 
 @dataclass
 class PreparedMerge:
-    """A merge written to new folders but not yet committed."""
-    state_path: str
-    output_path: str
+    """Merged buckets written to a new folder but not yet committed."""
+    buckets: dict[str, str]
+    data_path: str
     mark_micros: int
     new_rows: int
     previous: dict | None
 
 
-def prepare_upsert(spark: SparkSession, source: DataFrame, root: str, bot: str = DEFAULT_BOT,
-                   default_mark: dt.datetime = DEFAULT_MARK, replay: DataFrame | None = None) -> PreparedMerge | None:
-    """Merges new rows into the stored state and writes state and output to new folders.
+def bucket_of(buckets: int = BUCKETS) -> Column:
+    """The bucket that keeps a record's latest version, by its id."""
+    return F.pmod(F.xxhash64(KEY), F.lit(buckets)).cast("int")
+
+
+def read_state(spark: SparkSession, commit: dict, schema: StructType, touched: Iterable[str] | None = None) -> DataFrame:
+    """The latest versions, valid or not, held by all buckets of a commit or by the ``touched`` ones."""
+    kept = [path for number, path in commit["buckets"].items() if touched is None or number in touched]
+    return spark.read.schema(schema).parquet(*kept) if kept else spark.createDataFrame([], schema)
+
+
+def prepare_upsert(spark: SparkSession, source: DataFrame, root: str, default_mark: dt.datetime = DEFAULT_MARK,
+                   replay: DataFrame | None = None, known: dict | None = None, buckets: int = BUCKETS) -> PreparedMerge | None:
+    """Merges new rows into the stored state and writes the buckets that hold their ids to a new folder.
 
     New rows are those after the committed mark, plus ``replay`` rows when given (merging rows
-    already merged changes nothing). Returns None when there is nothing new. Nothing is visible to
-    readers until ``commit_upsert``.
+    already merged changes nothing). Returns None when there is nothing new. Buckets without new
+    rows stay where they are, and nothing is visible to readers until ``commit_upsert``.
     """
-    previous = published.latest_commit(spark, root)
+    previous = published.latest_commit(spark, root, known)
+    buckets = buckets if previous is None else int(previous["n_buckets"])
     mark = mark_of(previous, default_mark)
     new = rows_since(source, mark).select(*FEED_COLUMNS)
     if replay is not None:
         new = new.unionByName(replay.select(*FEED_COLUMNS))
-    new = new.persist()
-    try:
-        new_rows, batch_max = _batch_stats(new)
-        if new_rows == 0:
-            return None
-        merged_input = new
-        if previous is not None:
-            merged_input = spark.read.parquet(previous["state_path"]).select(*FEED_COLUMNS).unionByName(new)
-        state_path = published.write_version(latest_per_key(merged_input), f"{root.rstrip('/')}/state")
-        stored = spark.read.parquet(state_path)
-        output_path = published.write_version(stored.filter(is_valid(bot)).select(*MERGED_OUTPUT), root)
-        return PreparedMerge(state_path, output_path, max(mark, batch_max), new_rows, previous)
-    finally:
-        new.unpersist()
-
-
-def commit_upsert(spark: SparkSession, root: str, prepared: PreparedMerge) -> int:
-    """Publishes a prepared merge: output, state and mark become current together; returns the mark."""
-    published.commit(spark, root, prepared.output_path, prepared.previous, state_path=prepared.state_path,
-                     mark_micros=prepared.mark_micros, new_rows=prepared.new_rows)
-    return prepared.mark_micros
-
-
-def upsert_load(spark: SparkSession, source: DataFrame, root: str, bot: str = DEFAULT_BOT,
-                default_mark: dt.datetime = DEFAULT_MARK, replay: DataFrame | None = None) -> LoadResult:
-    """One merge run; the result carries the current output afterwards (None if nothing was loaded)."""
-    prepared = prepare_upsert(spark, source, root, bot, default_mark, replay)
+    seen = new.groupBy(bucket_of(buckets).alias("bucket")).agg(F.count(F.lit(1)).alias("n"), F.max(F.unix_micros(CUT_COLUMN)).alias("m")).collect()
+    if not seen:
+        return None
+    touched = {str(r["bucket"]) for r in seen}
+    merged = new if previous is None else new.unionByName(read_state(spark, previous, new.schema, touched))
+    latest = latest_per_key(merged).withColumn("bucket", bucket_of(buckets)).hint("rebalance", F.col("bucket"))
+    path = published.new_folder(root)
+    latest.write.partitionBy("bucket").parquet(path)
+    kept = {} if previous is None else previous["buckets"]
+    return PreparedMerge(kept | {b: f"{path}/bucket={b}" for b in touched}, path, max([mark, *(r["m"] for r in seen)]), sum(r["n"] for r in seen), previous)
+
+
+def commit_upsert(spark: SparkSession, root: str, prepared: PreparedMerge, buckets: int = BUCKETS) -> dict:
+    """Publishes a prepared merge: all buckets and the mark become current together; returns the commit."""
+    previous = prepared.previous
+    fields = {"buckets": prepared.buckets, "n_buckets": buckets if previous is None else previous["n_buckets"],
+              "mark_micros": prepared.mark_micros, "new_rows": prepared.new_rows}
+    version = published.commit(spark, root, prepared.data_path, previous, **fields)
+    return {"version": version, "data_path": prepared.data_path, **fields}
+
+
+def read_merged(spark: SparkSession, root: str, schema: StructType, bot: str = DEFAULT_BOT, known: dict | None = None) -> DataFrame:
+    """The merged output as of the last commit: the latest version of each record, where that is valid."""
+    commit = published.latest_commit(spark, root, known)
+    state = spark.createDataFrame([], schema) if commit is None else read_state(spark, commit, schema)
+    return state.filter(is_valid(bot)).select(*MERGED_OUTPUT)
+
+
+def upsert_load(spark: SparkSession, source: DataFrame, root: str, default_mark: dt.datetime = DEFAULT_MARK,
+                replay: DataFrame | None = None, known: dict | None = None, buckets: int = BUCKETS) -> dict | None:
+    """One merge run; returns the commit that is current afterwards (None if nothing was ever loaded).
+
+    A caller that runs again and again passes the last commit as ``known``, which spares looking for it.
+    """
+    prepared = prepare_upsert(spark, source, root, default_mark, replay, known, buckets)
     if prepared is None:
-        previous = published.latest_commit(spark, root)
-        current = None if previous is None else spark.read.parquet(previous["data_path"])
-        return LoadResult(0, 0, 0, mark_of(previous, default_mark), current)
-    mark = commit_upsert(spark, root, prepared)
-    return LoadResult(prepared.new_rows, 0, 0, mark, spark.read.parquet(prepared.output_path))
+        return published.latest_commit(spark, root, known)
+    return commit_upsert(spark, root, prepared, buckets)
 
 
 def stream_latest(spark: SparkSession, source: str, checkpoint: str, schema: StructType, bot: str = DEFAULT_BOT,
@@ -233,20 +254,24 @@ def transcript_upsert_load(spark: SparkSession, base: str, root: str | None = No
     """The merged output after loading the whole stored feed."""
     from insightflow.session import fresh_path
     target = root or fresh_path(spark, "transcripts_upsert")
-    feed = read_raw(spark, base, "transcript_feed")
-    out = upsert_load(spark, feed, target, bot).output
-    return out if out is not None else spark.createDataFrame([], feed.select(*MERGED_OUTPUT).schema)
+    feed = read_raw(spark, base, "transcript_feed").select(*FEED_COLUMNS)
+    return read_merged(spark, target, feed.schema, bot, upsert_load(spark, feed, target))
 
 
-def transcript_stream_latest(spark: SparkSession, base: str, checkpoint: str | None = None,
-                             bot: str = DEFAULT_BOT) -> DataFrame:
-    """The stored feed consumed as a file stream; the latest valid version per id."""
-    from insightflow.session import fresh_path
+def stream_table(spark: SparkSession, base: str, checkpoint: str, bot: str = DEFAULT_BOT) -> DataFrame:
+    """The stored feed consumed as a file stream, on from where ``checkpoint`` stands; the latest valid version per id."""
     feed_path = f"{base.rstrip('/')}/transcript_feed.parquet"
     schema = read_raw(spark, base, "transcript_feed").schema
+    # A stream reads folders or globs; this one matches the table's own name only.
     source = feed_path[:-1] + "[" + feed_path[-1] + "]"
-    return stream_latest(spark, source, checkpoint or fresh_path(spark, "transcripts_stream"), schema, bot,
-                         base_path=base)
+    return stream_latest(spark, source, checkpoint, schema, bot, base_path=base)
+
+
+def transcript_stream_latest(spark: SparkSession, base: str, checkpoint: str | None = None,
+                             bot: str = DEFAULT_BOT) -> DataFrame:
+    """The whole stored feed through a stream of its own; the latest valid version per id."""
+    from insightflow.session import fresh_path
+    return stream_table(spark, base, checkpoint or fresh_path(spark, "transcripts_stream"), bot)
 
 
 def landing_profile(feed: DataFrame) -> DataFrame:

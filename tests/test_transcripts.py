@@ -69,9 +69,9 @@ def test_row_at_mark_is_excluded(spark, feed):
 
 def test_upsert_is_independent_of_run_cuts_and_replays(spark, feed):
     whole = fresh_path(spark, "test-upsert-whole")
-    once = T.upsert_load(spark, feed, whole, default_mark=ts(1))
+    T.upsert_load(spark, feed, whole, default_mark=ts(1))
     want = expected(feed, ts(1))
-    assert sorted(tuple(r) for r in once.output.collect()) == want
+    assert sorted(tuple(r) for r in T.read_merged(spark, whole, feed.schema).collect()) == want
     daily = fresh_path(spark, "test-upsert-daily")
     for day in range(1, 6):
         upto = feed.filter(F.col("sinkcreatedon") <= F.lit(ts(day, 23)))
@@ -80,7 +80,13 @@ def test_upsert_is_independent_of_run_cuts_and_replays(spark, feed):
         T.upsert_load(spark, upto, daily, default_mark=ts(1))
         if day == 4:
             T.upsert_load(spark, upto, daily, default_mark=ts(1), replay=feed.filter(F.col("sinkcreatedon") == F.lit(ts(4))))
-    assert sorted(tuple(r) for r in published.read_current(spark, daily).collect()) == want
+    assert sorted(tuple(r) for r in T.read_merged(spark, daily, feed.schema).collect()) == want
+    # A run with one new row leaves the buckets of all other ids where they were.
+    before = published.latest_commit(spark, daily)
+    late = feed.filter("id = 'a'").limit(1).withColumn("sinkcreatedon", F.lit(ts(9)))
+    after = T.upsert_load(spark, late, daily)
+    assert sum(before["buckets"].get(b) != path for b, path in after["buckets"].items()) == 1
+    assert T.upsert_load(spark, late, daily)["version"] == after["version"]
 
 
 def test_stream_restarts_and_batch_boundaries(spark, feed, tmp_path):
