@@ -17,6 +17,7 @@ import os
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -28,26 +29,29 @@ from insightflow.sources.tables import read_raw
 
 BETWEEN = re.compile(r"(?<=\S) (?=\S)")
 # Aligned pieces that a task remembers, and characters that are tokenised in one call.
-HELD_PIECES = 300_000
+HELD_PIECES = 400_000
 CALL = 100_000
 # A link is one number: the first tokenizer's id times this, plus the second's.
 SECOND_IDS = 1 << 15
 # The counts of this many links, the most frequent ones, travel with every task; others are joined.
 FREQUENT_LINKS = 1 << 18
+# Links that a task looks at together.
+RUN_LINKS = 1 << 19
 
 
 @dataclass
 class Alignment:
-    """Ids of both tokenizers, the byte at which each token ends, and the overlapping pairs in order."""
+    """Ids of both tokenizers and the byte at which each token ends."""
     first: np.ndarray
     second: np.ndarray
     first_ends: np.ndarray
     second_ends: np.ndarray
 
-    def links(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Positions of the linked tokens, one entry for each stretch that a pair shares, and where it ends."""
-        ends = np.union1d(self.first_ends, self.second_ends)
-        return np.searchsorted(self.first_ends, ends), np.searchsorted(self.second_ends, ends), ends
+    def cuts(self) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes where any token ends, and those where tokens of both end."""
+        ends = np.sort(np.concatenate([self.first_ends, self.second_ends]), kind="stable")
+        again = ends[1:] == ends[:-1]
+        return ends[np.append(~again, True)], ends[1:][again]
 
 
 def refined_ends(cuts: np.ndarray, shared: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -93,10 +97,10 @@ class Aligner:
         """Aligns a text that begins with a space; None where the tokens don't spell it out."""
         data = text.encode("utf-8", "surrogatepass")
         found = self.first.encode(text, add_special_tokens=False)
-        spans = np.array(found.offsets, np.int64).reshape(-1, 2)
+        spans = np.fromiter(chain.from_iterable(found.offsets), np.int64).reshape(-1, 2)
         first = np.array(found.ids, np.int64)
-        pieces = [(p.id, p.end) for p in self.second.encode(text[1:], return_type="proto").pieces]
-        second, ends = np.array(pieces, np.int64).reshape(-1, 2).T
+        pieces = self.second.encode(text[1:], return_type="proto").pieces
+        second, ends = np.array([p.id for p in pieces]), np.array([p.end for p in pieces])
         if b"".join([self.first_bytes[i] for i in first]) != data or b"".join([self.second_bytes[i] for i in second]) != data:
             return None
         # Character offsets become byte offsets; continuation bytes begin no character.
@@ -108,24 +112,25 @@ class Aligner:
                          refined_ends(ends + 1, second_shared, self.second_sizes[second]))
 
 
-def described(alignment: Alignment, borders: Sequence[int]) -> list[tuple[str, bytes, int]]:
+def described(alignment: Alignment, borders: Sequence[int]) -> Iterator[tuple[str, bytes, int]]:
     """Per stretch between borders (bytes where both end a token): its groups as text, links and first ids."""
-    one, two, ends = alignment.links()
-    codes = (alignment.first[one] * SECOND_IDS + alignment.second[two]).astype("<u4")
-    common = np.intersect1d(alignment.first_ends, alignment.second_ends)
-    first_cuts, second_cuts = (np.searchsorted(e, common, "right").tolist() for e in (alignment.first_ends, alignment.second_ends))
-    first, second = [str(i) for i in alignment.first.tolist()], [str(i) for i in alignment.second.tolist()]
+    first_ends, second_ends = alignment.first_ends, alignment.second_ends
+    ends, common = alignment.cuts()
+    # Each stretch between two ends is shared by one token of each side, and no two stretches by the same pair.
+    links = alignment.first[np.searchsorted(first_ends, ends)] * SECOND_IDS + alignment.second[np.searchsorted(second_ends, ends)]
+    codes = links.astype("<u4").tobytes()
+    first, second = list(map(str, alignment.first.tolist())), list(map(str, alignment.second.tolist()))
     groups, a, b = [], 0, 0
-    for c, d in zip(first_cuts, second_cuts):
-        groups.append(f"{first[a]}|{second[b]}" if c == a + 1 and d == b + 1 else f"{','.join(first[a:c])}|{','.join(second[b:d])}")
+    for c, d in zip(*(np.searchsorted(e, common, "right").tolist() for e in (first_ends, second_ends))):
+        if c == a + 1 and d == b + 1:
+            groups.append(first[a] + "|" + second[b])
+        else:
+            groups.append(",".join(first[a:c]) + "|" + ",".join(second[b:d]))
         a, b = c, d
-    group_cuts, link_cuts = np.searchsorted(common, borders, "right").tolist(), np.searchsorted(ends, borders, "right").tolist()
-    id_cuts = np.searchsorted(alignment.first_ends, borders, "right").tolist()
-    out, g, k, n = [], 0, 0, 0
-    for h, m, o in zip(group_cuts, link_cuts, id_cuts):
-        out.append((";".join(groups[g:h]), codes[k:m].tobytes(), o - n))
-        g, k, n = h, m, o
-    return out
+    text, places = ";".join(groups), np.cumsum([len(g) + 1 for g in groups])
+    text_ends = places[np.searchsorted(common, borders, "right") - 1].tolist()
+    link_ends, id_ends = ((np.searchsorted(e, borders, "right") * n).tolist() for e, n in ((ends, 4), (first_ends, 1)))
+    return ((text[g : h - 1], codes[k:m], o - n) for g, h, k, m, n, o in zip([0, *text_ends], text_ends, [0, *link_ends], link_ends, [0, *id_ends], id_ends))
 
 
 class PieceMemory:
@@ -218,18 +223,20 @@ def align_documents(docs: DataFrame, first_file: str, second_file: str) -> DataF
     return stored(found, "aligned", compression="zstd").select("row", "doc_id", "found.*")
 
 
-def _numbers(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """All links of a batch, and the place where each row's begin."""
-    sizes = batch["links"].map(len).to_numpy() // 4
-    return np.frombuffer(b"".join(batch["links"]), "<u4"), np.cumsum(sizes) - sizes
+def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
+    """Rows in runs of a bounded number of links (or one row), all links of a run, and the place after each row's last."""
+    for batch in batches:
+        ends = batch["links"].map(len).to_numpy(np.int64).cumsum() // 4
+        for _, rows in batch.groupby(ends // RUN_LINKS):
+            yield rows, np.frombuffer(b"".join(rows["links"]), "<u4"), rows["links"].map(len).to_numpy(np.int64).cumsum() // 4
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
     """How often each pair of ids is linked, and whether no other first id is linked with the second more often."""
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         links, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in batches:
-            new, n = np.unique(_numbers(batch)[0], return_counts=True)
+        for _, found, _ in _runs(batches):
+            new, n = np.unique(found, return_counts=True)
             merged, place = np.unique(np.concatenate([links, new]), return_inverse=True)
             counts = np.bincount(place, np.concatenate([counts, n]), len(merged)).astype(np.int64)
             links = merged
@@ -258,14 +265,12 @@ def scored_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
     def looked_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         links, counts, best = shared.value
-        for batch in batches:
-            found, starts = _numbers(batch)
+        for rows, found, ends in _runs(batches):
             place = np.searchsorted(links, found)
             known = links[place] == found
             sums, bests, before = (np.concatenate([[0], np.cumsum(v)]) for v in (counts[place] * known, best[place] * known, ~known))
-            ends = np.append(starts[1:], len(found))
-            rare = found[~known]
-            yield pd.DataFrame({"row": batch["row"], "count_sum": sums[ends] - sums[starts], "n_best": bests[ends] - bests[starts],
+            starts, rare = np.append(0, ends[:-1]), found[~known]
+            yield pd.DataFrame({"row": rows["row"], "count_sum": sums[ends] - sums[starts], "n_best": bests[ends] - bests[starts],
                                 "rare": [rare[before[s] : before[e]].astype(np.int64) for s, e in zip(starts, ends)]})
 
     parts = stored(aligned.select("row", "links").where("length(links) > 0").mapInPandas(looked_up, "row long, count_sum long, n_best long, rare array<long>"), "links")
