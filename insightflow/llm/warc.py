@@ -54,19 +54,24 @@ def _record(headers: list[tuple[str, object]], block: bytes) -> bytes:
     return b"WARC/1.1\r\n" + lines.encode() + b"\r\n" + block
 
 
+def record_id(page_id: str | None, digest: str) -> str:
+    """The id of a page's record. It names the payload too, so that pages with one id stay apart."""
+    return f"<urn:page:{page_id or ''}:{digest}>"
+
+
 def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
         for row in batch.itertuples():
-            origin, revisit = f"<urn:page:{row.page_id}>", not pd.isna(row.refers_to)
+            origin, revisit = record_id(row.page_id, row.digest), not pd.isna(row.refers_to)
             uri = "".join((row.url or "").split()) or None
             block = HTTP_HEAD + (b"" if revisit else chunked(row.payload or b""))
             parts = [block[i : i + SEGMENT] for i in range(0, len(block), SEGMENT)]
             split = len(parts) > 1
             out.append(_record([("WARC-Type", "revisit" if revisit else "response"), ("WARC-Record-ID", origin), ("WARC-Date", row.date), ("WARC-Target-URI", uri),
-                                ("WARC-Refers-To", f"<urn:page:{int(row.refers_to)}>" if revisit else None), ("WARC-Segment-Number", 1 if split else None)], parts[0]))
+                                ("WARC-Refers-To", record_id(row.refers_to, row.digest) if revisit else None), ("WARC-Segment-Number", 1 if split else None)], parts[0]))
             for i, part in enumerate(parts[1:], 2):
-                out.append(_record([("WARC-Type", "continuation"), ("WARC-Record-ID", f"<urn:page:{row.page_id}:{i}>"), ("WARC-Date", row.date), ("WARC-Target-URI", uri),
+                out.append(_record([("WARC-Type", "continuation"), ("WARC-Record-ID", f"{origin[:-1]}:{i}>"), ("WARC-Date", row.date), ("WARC-Target-URI", uri),
                                     ("WARC-Segment-Origin-ID", origin), ("WARC-Segment-Number", i), ("WARC-Segment-Total-Length", len(block) if i == len(parts) else None)], part))
         yield pd.DataFrame({"record": out})
 
@@ -76,13 +81,17 @@ def with_revisits(pages: DataFrame) -> DataFrame:
     held = pages.withColumn("payload", F.coalesce(F.col("html").cast("binary"), F.lit(b""))).withColumn("digest", F.sha1("payload"))
     long = held.where(F.length("payload") >= REVISIT_BYTES)
     owners = long.groupBy("digest").agg(F.max("page_id").alias("owner"), F.count("*").alias("n")).where("n > 1").select("digest", "owner")
-    refers = F.when(F.col("owner") != F.col("page_id"), F.col("owner"))
-    return held.join(owners, "digest", "left").select("page_id", "url", "payload", refers.alias("refers_to"))
+    refers = F.when(~F.col("owner").eqNullSafe(F.col("page_id")), F.col("owner"))
+    return held.join(owners, "digest", "left").select("page_id", "url", "payload", "digest", refers.alias("refers_to"))
 
 
 def write_archives(pages: DataFrame, path: str) -> None:
-    """Writes a record per row (page_id, url, payload, refers_to) to gzip-compressed WARC files in a new folder."""
-    dated = pages.withColumn("date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'"))
+    """Writes a record per row of ``with_revisits`` to gzip-compressed WARC files in a new folder.
+
+    Ids travel as text: pandas would turn whole numbers beside a NULL into floats.
+    """
+    ids = {c: F.col(c).cast("string") for c in ("page_id", "refers_to")}
+    dated = pages.withColumns(ids | {"date": F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")})
     records = dated.mapInPandas(_records, "record binary").select(F.col("record").cast("string"))
     records.write.options(lineSep=RECORD_END.decode(), compression="gzip", maxRecordsPerFile=FILE_RECORDS).text(path)
 
@@ -143,18 +152,17 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 def archive_pages(spark: SparkSession, base: str) -> DataFrame:
     """Archives all pages, reads the archives back and lists each page's payload and record type.
 
-    Revisits take length and digest from the response they refer to. NULL html is an empty payload.
+    Revisits take length and digest from the response they refer to. NULL html is an empty payload. A page
+    without an id is archived too, and pages with one id are told apart by their payloads.
     """
     path = fresh_path(spark, "archives")
     write_archives(with_revisits(read_raw(spark, base, "pages")), path)
-    number = lambda c: F.regexp_extract(c, r"page:(-?\d+)", 1)
-    read = read_archives(spark, path).select(
-        number("record_id").cast("long").alias("page_id"), F.col("type").alias("record_type"), F.expr("try_cast(regexp_extract(refers_to, 'page:(-?[0-9]+)', 1) as long)").alias("refers_to"),
-        F.length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest"))
+    number = lambda c: F.regexp_extract(c, r"page:(-?\d*)", 1).try_cast("long")
+    read = read_archives(spark, path).select("record_id", F.col("refers_to").alias("response_id"), F.col("type").alias("record_type"),
+                                             F.length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest"))
     read = stored(read, "archived-pages")
-    kept = read.where("record_type = 'response'").groupBy(F.col("page_id").alias("refers_to")).agg(
-        F.max("payload_bytes").alias("kept_bytes"), F.max("payload_digest").alias("kept_digest"))
-    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
-    revisits = read.where("refers_to is not null").drop("payload_bytes", "payload_digest").join(kept, "refers_to", "left")
-    revisits = revisits.withColumnsRenamed({"kept_bytes": "payload_bytes", "kept_digest": "payload_digest"})
-    return read.where("refers_to is null").select(columns).unionByName(revisits.select(columns))
+    described = ["payload_bytes", "payload_digest"]
+    kept = read.where("record_type = 'response'").select(F.col("record_id").alias("response_id"), *described).dropDuplicates(["response_id"])
+    revisits = read.where("record_type = 'revisit'").drop(*described).join(kept, "response_id", "left")
+    rows = read.where("record_type <> 'revisit'").unionByName(revisits)
+    return rows.select(number("record_id").alias("page_id"), *described, "record_type", number("response_id").alias("refers_to"))

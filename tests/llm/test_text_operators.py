@@ -33,13 +33,28 @@ def test_archives_keep_segments_and_revisits(spark):
     pages = [(1, "http://a", long), (2, None, long), (3, "http://b", None), (4, "u", "short"), (5, "u", "short")]
     path = fresh_path(spark, "archives")
     warc.write_archives(warc.with_revisits(spark.createDataFrame(pages, "page_id long, url string, html string")), path)
-    got = {r.record_id: r for r in warc.read_archives(spark, path).collect()}
+    got = {int(r.record_id.split(":")[2]): r for r in warc.read_archives(spark, path).collect()}
     assert all(r.complete for r in got.values()) and len(got) == 5
-    assert bytes(got["<urn:page:2>"].payload) == long.encode() and got["<urn:page:1>"].refers_to == "<urn:page:2>"
-    assert bytes(got["<urn:page:3>"].payload) == b"" and got["<urn:page:5>"].type == "response"
+    assert bytes(got[2].payload) == long.encode() and got[1].refers_to == got[2].record_id
+    assert bytes(got[3].payload) == b"" and got[5].type == "response"
     assert warc.unchunked(b"5\r\nabc") is None and warc.unchunked(warc.chunked(b"x" * 20_000)) == b"x" * 20_000
 
 
+def test_archived_pages_equal_a_plain_count(spark, tmp_path):
+    # made-up pages: ids beyond the exact range of floats, none at all, one id for two long pages, a repeated row
+    big, page = 2**60, "x" * 1000
+    rows = [(big + 1, page), (big + 3, page), (None, page), (7, "y" * 70_000), (7, "z" * 70_000), (8, "y" * 70_000), (8, "y" * 70_000), (9, None), (10, page[1:]), (11, page[1:])]
+    spark.createDataFrame([(i, "u", h, "other") for i, h in rows], "page_id long, url string, html string, digest string").write.parquet(f"{tmp_path}/pages.parquet")
+    want = []
+    for i, html in rows:
+        data = (html or "").encode()
+        owner = max((j for j, h in rows if h == html and j is not None), default=None) if len(data) >= 1000 else i
+        want.append((i, len(data), hashlib.sha1(data).hexdigest(), "response" if owner == i else "revisit", None if owner == i else owner))
+    assert sorted(map(tuple, warc.archive_pages(spark, str(tmp_path)).collect()), key=str) == sorted(want, key=str)
+    spark.createDataFrame([], "page_id long, url string, html string").write.parquet(f"{tmp_path}/none/pages.parquet")
+    assert warc.archive_pages(spark, f"{tmp_path}/none").count() == 0
+
+
 def test_contamination_of_long_and_short_items(spark):
     texts = [words(30), "x " + words(13, 2).upper() + " y", words(12), None, "", "say hello world now", "hello there"]
     items = spark.createDataFrame([(7, words(20)), (8, "Hello, world!"), (9, None)], "item_id long, text string")
