@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from insightflow.llm.storage import once, stored
+from insightflow.llm.storage import once, stored, whole_rows
 from insightflow.sources.tables import read_raw
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -143,20 +143,22 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     A document taken whole keeps its text as it is; one of which the mix takes some blocks keeps
     those words, separated by single spaces. ``n_chars`` is counted anew where the table has it.
     """
-    keyed = stored(_keyed(docs), "documents")
-    sized = stored(_sized(keyed), "document-sizes")
+    keyed = stored(whole_rows(docs, "row_key"), "documents")
+    sized = stored(_sized(keyed.select("row_key", "document.doc_id", "document.source", "document.text")), "document-sizes")
     pieces = mixed_pieces(_placed(sized), block_draws(stored(source_targets(sized), "source-targets")))
     parts = (pieces.groupBy("row_key", "size", "pass").agg(F.array_sort(F.collect_list(F.struct("from", "to"))).alias("parts"))
              .groupBy("row_key").agg(F.collect_list(F.struct("pass", "size", "parts")).alias("passes")))
     held = keyed.join(parts.hint("merge"), "row_key").withColumn("taken", F.explode("passes"))
-    words = F.split(F.regexp_replace("text", f"^{GAP}|{GAP}$", ""), GAP)
+    text = F.col("document.text")
+    words = F.split(F.regexp_replace(text, f"^{GAP}|{GAP}$", ""), GAP)
     whole = F.aggregate("taken.parts", F.lit(0).cast("long"), lambda n, p: n + p["to"] - p["from"]) == F.col("taken.size")
     cut = once(words, lambda w: F.array_join(F.flatten(F.transform(
         "taken.parts", lambda p: F.slice(w, (p["from"] + 1).cast("int"), (p["to"] - p["from"]).cast("int")))), " "))
-    mixed = held.withColumn("text", F.when(whole, F.col("text")).otherwise(cut))
+    mixed = held.withColumn("mixed_text", F.when(whole, text).otherwise(cut))
+    changed = {"text": F.col("mixed_text")}
     if "n_chars" in docs.columns:
-        mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return mixed.select(docs.columns)
+        changed["n_chars"] = F.length("mixed_text").cast(docs.schema["n_chars"].dataType)
+    return mixed.select([changed.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, base: str) -> DataFrame:

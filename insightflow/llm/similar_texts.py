@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from insightflow.llm.components import components
 from insightflow.llm.shingles import shingle_sets
-from insightflow.llm.storage import stored
+from insightflow.llm.storage import stored, whole_rows
 from insightflow.sources.tables import read_raw
 
 BATCH = 2048
@@ -179,11 +179,11 @@ def one_of_each_group(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
 
     Rows are told apart by a stored key, so of rows that share an id only the similar ones go.
     """
-    keyed = stored(docs.withColumn("row", F.monotonically_increasing_id()), "documents")
-    named = _members(keyed.select("row", "doc_id", "text"), length, percent).where("doc_id IS NOT NULL")
+    keyed = stored(whole_rows(docs, "row"), "documents")
+    named = _members(keyed.select("row", "document.doc_id", "document.text"), length, percent).where("doc_id IS NOT NULL")
     first = named.groupBy("label").agg(F.min(F.struct("doc_id", "row")).alias("first"))
     extra = named.join(first, "label").where("row <> first.row").select("row")
-    return keyed.join(extra, "row", "left_anti").select(docs.columns)
+    return keyed.join(extra, "row", "left_anti").select("document.*")
 
 
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:

@@ -24,3 +24,11 @@ def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
 def once(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once per row, also where a lambda inside uses it again."""
     return F.transform(F.array(value), body)[0]
+
+
+def whole_rows(df: DataFrame, key: str) -> DataFrame:
+    """``key``, a number that tells rows apart once it is stored, and ``document`` with all columns of the row.
+
+    Inside ``document`` no column of the user's can clash with one that a job adds.
+    """
+    return df.select(F.monotonically_increasing_id().alias(key), F.struct("*").alias("document"))
