@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from insightflow.llm import contamination, mixing, similar_texts, token_files, toxicity
 from insightflow.llm.storage import stored
@@ -18,7 +19,8 @@ from insightflow.sources.tables import read_raw
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the documents that the toxicity model, fitted on the labelled ones, does not predict toxic."""
     model = toxicity.fit_on_labels(read_raw(spark, sf_dir, "documents"), read_raw(spark, sf_dir, "labels"))
-    return toxicity.score_documents(docs, model).where("predicted = 0").select(docs.columns)
+    held = docs.select(F.struct("*").alias("document"), "text")
+    return toxicity.score_documents(held, model).where("predicted = 0").select("document.*")
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
