@@ -99,20 +99,21 @@ def bestseller_six_number_summary(spark: SparkSession, base: str, clean: DataFra
 
 
 def bestseller_grouped_summary(spark: SparkSession, base: str, clean: DataFrame | None = None) -> DataFrame:
-    """Six-number summaries per genre or year, for the top ten and for the whole list."""
+    """Six-number summaries per genre or year, for the top ten and for the whole list.
+
+    All summaries are stacked under a key of their own, so their quantiles are found in one run.
+    """
     clean = _clean(spark, base, clean)
     scopes = {"top10": top_entries(clean), "all": clean}
+    keys = ["scope", "value_column", "group_column", "group_value"]
     parts = []
-    for scope, value, group in GROUPED_SUMMARIES:
-        df = scopes[scope].filter(F.col(group).isNotNull()).select(F.col(group).cast("string").alias("group_value"), value)
-        s = P.six_number_summary(df, [value], by=["group_value"])
-        parts.append(s.select(F.lit(scope).alias("scope"), F.col("column_name").alias("value_column"),
-                              F.lit(group).alias("group_column"), "group_value", "rows", "min", "q1", "median", "mean",
-                              "q3", "max", "missing"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    for scope, df in scopes.items():
+        asked = [F.struct(F.lit(scope).alias("scope"), F.lit(value).alias("value_column"), F.lit(group).alias("group_column"),
+                          F.col(group).cast("string").alias("group_value"), F.col(value).cast("double").alias("value"))
+                 for of, value, group in GROUPED_SUMMARIES if of == scope]
+        parts.append(df.select(F.inline(F.array(*asked))))
+    stacked = parts[0].unionByName(parts[1]).filter(F.col("group_value").isNotNull())
+    return P.six_number_summary(stacked, ["value"], by=keys).drop("column_name")
 
 
 def bestseller_genre_counts(spark: SparkSession, base: str, clean: DataFrame | None = None) -> DataFrame:
