@@ -1,11 +1,7 @@
 """Token ids in compressed, checksummed blocks, written in document order.
 
-Each block is coded on its own by an adaptive binary range coder. For every id, three predictions are
-tried in turn: the id that last followed the two ids before it, the one that last followed the id
-before it, and the most frequent id of the block so far. Whether a prediction holds is coded with a
-probability mixed from two adaptive contexts; an id that none foretold is stored plainly. All
-arithmetic is on integers, so any machine reads what another wrote. Many blocks are coded side by
-side as numpy lanes. A chunk of blocks with its document lengths is one row of a Parquet file.
+Each partition of the documents is cut into chunks of whole documents. A chunk is one row of a Parquet
+file: its documents' ids and lengths, and all token ids as ``id_coder`` codes them.
 """
 
 from __future__ import annotations
@@ -20,141 +16,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from insightflow.llm import id_coder
 from insightflow.llm.storage import stored
 from insightflow.sources.tables import read_raw
 
-BLOCK = 1024
 CHUNK_IDS = 2_000_000
-SLOTS = 1024
 END_ID = 2
 CACHED_WORDS = 500_000
 SENTENCE_MARKS = ".,;:!?$&"
 NO_ID = -(2**63)
-_SQUASH = np.clip(np.rint(4096 / (1 + np.exp(-np.arange(-2047, 2048) / 256))), 1, 4095).astype(np.int64)
-_STRETCH = np.clip(np.searchsorted(_SQUASH, np.arange(4096)) - 2047, -2047, 2047)
-
-
-class _Coder:
-    """One range coder per lane; ``code`` writes the given bits, or reads them when there are none."""
-
-    def __init__(self, lanes: int, data: list[bytes] | None = None) -> None:
-        self.low, self.high = np.zeros(lanes, np.int64), np.full(lanes, 0xFFFFFFFF, np.int64)
-        # A step codes up to three bits, each of at most 12 bits' length.
-        self.out, self.at = np.zeros((lanes, 5 * BLOCK + 16), np.uint8), np.zeros(lanes, np.int64)
-        if data is not None:
-            for row, part in zip(self.out, data):
-                row[: len(part)] = np.frombuffer(part, np.uint8)
-            self.value = self.out[:, :4].astype(np.int64) @ np.array([1 << 24, 1 << 16, 1 << 8, 1])
-            self.at += 4
-
-    def code(self, lanes: np.ndarray, chance: np.ndarray, bits: np.ndarray | None) -> np.ndarray:
-        low, high = self.low[lanes], self.high[lanes]
-        middle = low + ((high - low) * chance >> 12)
-        if bits is None:
-            bits = self.value[lanes] <= middle
-            reading = True
-        else:
-            reading = False
-        low, high = np.where(bits, low, middle + 1), np.where(bits, middle, high)
-        self.low[lanes], self.high[lanes] = low, high
-        ready = (low ^ high) < 1 << 24
-        while ready.any():
-            lanes = lanes[ready]
-            low, high = self.low[lanes], self.high[lanes]
-            if reading:
-                self.value[lanes] = (self.value[lanes] << 8 & 0xFFFFFFFF) | self.out[lanes, self.at[lanes]]
-            else:
-                self.out[lanes, self.at[lanes]] = high >> 24
-            self.at[lanes] += 1
-            low, high = low << 8 & 0xFFFFFFFF, (high << 8 & 0xFFFFFFFF) | 255
-            self.low[lanes], self.high[lanes] = low, high
-            ready = (low ^ high) < 1 << 24
-        return bits
-
-    def finished(self) -> list[bytes]:
-        ends = self.high.astype(">u4").view(np.uint8).reshape(-1, 4)
-        return [row[:n].tobytes() + end.tobytes() for row, n, end in zip(self.out, self.at, ends)]
-
-
-def _run(coder: _Coder, lanes: int, ids: np.ndarray | None, plain: list[np.ndarray] | None) -> tuple[np.ndarray, np.ndarray]:
-    """Codes BLOCK steps of all lanes; returns the ids and where none of the predictions held."""
-    out, missed = np.zeros((BLOCK, lanes), np.int64), np.zeros((BLOCK, lanes), bool)
-    every = np.arange(lanes)
-    followers = [np.full(lanes * SLOTS, -1, np.int64) for _ in range(2)]
-    counts, top, most = np.zeros(lanes * SLOTS, np.int32), np.full(lanes, -1, np.int64), np.zeros(lanes, np.int32)
-    by_history, by_agreement = np.full((3, lanes * 16), 2048, np.int64), np.full((3, lanes * 4), 2048, np.int64)
-    weights, history = np.full((3, 2, lanes), 1 << 15, np.int64), np.zeros((3, lanes), np.int64)
-    last, before = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
-    if plain is not None:
-        stored_ids, next_plain = np.concatenate([*plain, np.zeros(1, np.int64)]), np.cumsum([0] + [len(p) for p in plain[:-1]])
-    for step in range(BLOCK):
-        slots = [every * SLOTS + ((last * 40503 + before * 30011 >> 4) & (SLOTS - 1)), every * SLOTS + (last * 40503 >> 4 & (SLOTS - 1))]
-        guesses = [followers[0][slots[0]], followers[1][slots[1]], top]
-        now, open_ = (ids[step] if ids is not None else np.full(lanes, -1, np.int64)), np.ones(lanes, bool)
-        for k, guess in enumerate(guesses):
-            tried = open_ & (guess >= 0)
-            for earlier in guesses[:k]:
-                tried &= guess != earlier
-            use = np.flatnonzero(tried)
-            if not len(use):
-                continue
-            a = use * 16 + history[k][use]
-            b = use * 4 + (guesses[0][use] == guesses[1][use]) * 2 + (guess[use] == top[use])
-            one, two = by_history[k][a], by_agreement[k][b]
-            sides = _STRETCH[one], _STRETCH[two]
-            mixed = np.clip(weights[k][0][use] * sides[0] + weights[k][1][use] * sides[1] >> 16, -2047, 2047)
-            chance = _SQUASH[mixed + 2047]
-            hit = coder.code(use, chance, now[use] == guess[use] if ids is not None else None)
-            error = (hit.astype(np.int64) << 12) - chance
-            for i, side in enumerate(sides):
-                weights[k][i][use] += side * error >> 10
-            by_history[k][a] = np.clip(one + ((hit.astype(np.int64) << 12) - one >> 4), 1, 4095)
-            by_agreement[k][b] = np.clip(two + ((hit.astype(np.int64) << 12) - two >> 5), 1, 4095)
-            history[k][use] = (history[k][use] << 1 | hit) & 15
-            if ids is None:
-                now[use[hit]] = guess[use[hit]]
-            open_[use[hit]] = False
-        if ids is None:
-            rest = np.flatnonzero(open_)
-            now[rest] = stored_ids[np.minimum(next_plain[rest], len(stored_ids) - 1)]
-            next_plain[rest] += 1
-        missed[step], out[step] = open_, now
-        followers[0][slots[0]] = followers[1][slots[1]] = now
-        seen = every * SLOTS + (now & (SLOTS - 1))
-        counts[seen] += 1
-        more = counts[seen] > most
-        top, most = np.where(more, now, top), np.where(more, counts[seen], most)
-        before, last = last, now
-    return out, missed
-
-
-def encode_blocks(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
-    """A table of (ids, coded bytes, plain ids, crc32) per block, the coded bytes and the plain ids."""
-    blocks = max(1, -(-len(ids) // BLOCK))
-    lanes = np.zeros(blocks * BLOCK, np.int64)
-    lanes[: len(ids)] = ids
-    coder = _Coder(blocks)
-    _, missed = _run(coder, blocks, np.ascontiguousarray(lanes.reshape(blocks, BLOCK).T), None)
-    codes, missed = coder.finished(), missed.T
-    sizes = np.full(blocks, BLOCK)
-    sizes[-1] = len(ids) - (blocks - 1) * BLOCK
-    sums = [zlib.crc32(ids[i * BLOCK : (i + 1) * BLOCK].astype("<u4").tobytes()) for i in range(blocks)]
-    table = np.stack([sizes, [len(c) for c in codes], missed.sum(1), sums]).astype("<u4")
-    plain = lanes.reshape(blocks, BLOCK)[missed]
-    return table.tobytes(), b"".join(codes), plain.astype("<u4" if plain.max(initial=0) > 0xFFFF else "<u2").tobytes()
-
-
-def decode_blocks(table: bytes, codes: bytes, plain: bytes) -> np.ndarray:
-    sizes, lengths, misses, sums = np.frombuffer(table, "<u4").reshape(4, -1).astype(np.int64)
-    ends, total = np.cumsum(lengths), int(misses.sum())
-    ids = np.frombuffer(plain, "<u4" if len(plain) == 4 * total and total else "<u2").astype(np.int64)
-    coder = _Coder(len(sizes), [codes[e - n : e] for e, n in zip(ends, lengths)])
-    out, _ = _run(coder, len(sizes), None, np.split(ids, np.cumsum(misses)[:-1]))
-    found = [row[:n].astype("<u4") for row, n in zip(out.T, sizes)]
-    for i, (block, crc) in enumerate(zip(found, sums)):
-        if zlib.crc32(block.tobytes()) != crc:
-            raise ValueError(f"block {i} is damaged: its checksum differs")
-    return np.concatenate(found)
 
 
 def _tokenised(path: str):
@@ -187,18 +57,22 @@ def _tokenised(path: str):
     return encode
 
 
-CHUNK_ROW = "part int, chunk int, doc_ids binary, lengths binary, blocks binary, codes binary, plain binary"
+CHUNK_ROW = "part int, chunk int, doc_ids binary, lengths binary, blocks binary, frequencies binary, codes binary"
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, name: str = "token-files") -> DataFrame:
-    """Writes the ids of all texts in ascending doc_id order, each document followed by ``END_ID``."""
+    """Writes the ids of all texts in ascending doc_id order, each document followed by ``END_ID``.
+
+    A NULL text is empty. Documents without an id come first and keep none; those of one id follow
+    each other in the order of their texts. Other columns are ignored.
+    """
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenise, part, chunk, held, size = _tokenised(tokenizer_file), TaskContext.get().partitionId(), 0, [], 0
 
         def row() -> pd.DataFrame:
-            blocks, codes, plain = encode_blocks(np.concatenate([ids for _, ids in held]))
+            blocks, frequencies, codes = id_coder.encode(np.concatenate([ids for _, ids in held]))
             return pd.DataFrame({"part": [part], "chunk": [chunk], "doc_ids": [np.array([d for d, _ in held], "<i8").tobytes()],
-                                 "lengths": [np.array([len(ids) for _, ids in held], "<i8").tobytes()], "blocks": [blocks], "codes": [codes], "plain": [plain]})
+                                 "lengths": [np.array([len(ids) for _, ids in held], "<i8").tobytes()], "blocks": [blocks], "frequencies": [frequencies], "codes": [codes]})
 
         for batch in batches:
             for at in range(0, len(batch), 500):
@@ -223,7 +97,7 @@ def read_token_digests(files: DataFrame) -> DataFrame:
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                lengths, ids = np.frombuffer(row.lengths, "<i8"), decode_blocks(row.blocks, row.codes, row.plain)
+                lengths, ids = np.frombuffer(row.lengths, "<i8"), id_coder.decode(row.blocks, row.frequencies, row.codes)
                 ends = np.cumsum(lengths)
                 yield pd.DataFrame({"part": row.part, "chunk": row.chunk, "doc_id": np.frombuffer(row.doc_ids, "<i8"), "start": ends - lengths,
                                     "n_tokens": lengths, "ids_crc32": [zlib.crc32(ids[e - n : e].tobytes()) for e, n in zip(ends, lengths)]})

@@ -5,7 +5,7 @@ import hashlib
 import numpy as np
 import pytest
 
-from insightflow.llm import chat, contamination, fuzzy_lines, mixing, similar_texts, token_files, top_scores, toxicity, warc
+from insightflow.llm import chat, contamination, fuzzy_lines, mixing, similar_texts, top_scores, toxicity, warc
 from insightflow.session import fresh_path
 
 
@@ -92,16 +92,6 @@ def test_top_scores_equal_a_full_product(spark):
         assert [(r.vec_id, r.score) for r in got if r.query_id == q] == [(i, scores[i]) for i in best]
 
 
-@pytest.mark.parametrize("n", [0, 1, 4096, 9001])
-def test_token_blocks_round_trip(n):
-    ids = np.minimum(np.random.default_rng(n).zipf(1.3, n), 70_000).astype(np.uint32)
-    table, codes, plain = token_files.encode_blocks(ids)
-    assert np.array_equal(token_files.decode_blocks(table, codes, plain), ids)
-    if n:
-        with pytest.raises(ValueError):
-            token_files.decode_blocks(table[:-1] + bytes([table[-1] ^ 1]), codes, plain)
-
-
 def test_toxic_sentences_are_found(spark):
     # made-up labels: a document is toxic when one of its sentences holds the word "vile"
     rng = np.random.default_rng(5)
