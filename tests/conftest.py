@@ -46,7 +46,7 @@ def duck_connection(spark, base: str):
     """The raw tables as views, and the student-term aggregates, which have hand-worked tests of their own."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in RAW_TABLES:
+    for t in (*RAW_TABLES, "attribute", "checkin"):
         path = os.path.join(base, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
