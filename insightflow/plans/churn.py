@@ -7,6 +7,7 @@ Models train on the 'train' rows of the stratified split only and are evaluated
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
 from pyspark.ml import Model
@@ -181,6 +182,47 @@ def current_term_churn_risk(spark: SparkSession, base: str, threshold: float = D
     return publish(listed, table_path(spark, base, "current_term_churn_risk"))
 
 
+def backtest(rows: DataFrame, threshold: float = DEFAULT_THRESHOLD, rounds: int = 100) -> DataFrame:
+    """How well a boosted model fitted on earlier terms only finds the students who leave after each term.
+
+    One row per term of the feature table ``rows`` that has earlier ones. Missing features take the mean
+    of the fitted rows, which also give the class weights; trees need no scaling. ``auc`` is NULL where
+    the term's rows have one class only; without two classes to fit on, there are no scores at all.
+    Rows without a term are left out.
+    """
+    spark = rows.sparkSession
+    # One row per term and class, so the list stays as short as the calendar of terms.
+    sizes = rows.where("term_rank IS NOT NULL").groupBy("term_rank", LABEL).count().collect()
+    results = []
+    for term in sorted({r.term_rank for r in sizes})[1:]:
+        earlier = [r for r in sizes if r.term_rank < term]
+        counts = {0: 0, 1: 0} | {r[LABEL]: r["count"] for r in sizes if r.term_rank == term}
+        known = (F.lit(term).cast("int").alias("term_rank"), F.lit(sum(r["count"] for r in earlier)).cast("long").alias("train_rows"),
+                 F.lit(sum(counts.values())).cast("long").alias("test_rows"), F.lit(counts[0]).cast("long").alias("churned"))
+        if len({r[LABEL] for r in earlier}) < 2:
+            unknown = {"auc": "double", "flagged": "long", "caught": "long"}
+            results.append(spark.range(1).select(*known, *(F.lit(None).cast(t).alias(c) for c, t in unknown.items())))
+            continue
+        past = rows.where(F.col("term_rank") < term)
+        filled = impute_mean(rows.where(F.col("term_rank") <= term), list(TREE_FEATURES), fit_on=past).fillna(0.0, list(TREE_FEATURES))
+        filled = M.assemble(publish(filled, fresh_path(spark, "backtest_rows")), TREE_FEATURES)
+        past = filled.where(F.col("term_rank") < term)
+        model = M.fit_gradient_boosting(attach_weights(past, LABEL, balanced_weights(past, LABEL)), LABEL, "weight", rounds=rounds, seed=SEED)
+        scored = M.score(model, filled.where(F.col("term_rank") == term)).select(F.col(LABEL).alias("y"), "p0", "p1")
+        scored = publish(scored, fresh_path(spark, "backtest_scores"))
+        flagged = F.col("p0") > threshold
+        found = scored.agg(F.count_if(flagged).alias("flagged"), F.count_if(flagged & (F.col("y") == 0)).alias("caught"))
+        results.append(found.select(*known, E.roc_auc(scored).select("auc").scalar().alias("auc"), "flagged", "caught"))
+    if not results:
+        return spark.createDataFrame([], "term_rank int, train_rows long, test_rows long, churned long, auc double, flagged long, caught long")
+    return functools.reduce(DataFrame.unionByName, results)
+
+
+def churn_term_backtest(spark: SparkSession, base: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Replays the past terms of the retention features, see ``backtest``."""
+    return backtest(retention_features(spark, base), threshold)
+
+
 def churn_feature_importance(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
     """Importance in the boosted model kept at ``model_path``; without one, a model is fitted."""
     if model_path:
