@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from insightflow.operators import distributions as D
 from insightflow.operators import profiling as P
@@ -103,3 +104,15 @@ def test_distributed_quantiles_small_groups(spark):
     for g, vals in (("a", [5.0]), ("b", [1.0, 1.0, 3.0, 10.0]), (None, [2.0, 4.0])):
         assert np.allclose(got[g], np.quantile(vals, [0.25, 0.5, 1.0])), (g, got[g])
     assert "c" not in got
+
+
+def test_value_rows_are_never_broadcast(spark, tmp_path):
+    """Stored rows that compress well look small to the planner; only the groups' statistics may be sent around."""
+    rows = spark.range(300_000).select(F.lit("f").alias("feature"), F.lit(1).alias("label"), (F.col("id") % 7).cast("double").alias("value"))
+    rows.write.parquet(str(tmp_path / "long"))
+    long = spark.read.parquet(str(tmp_path / "long"))
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "12m")
+    try:
+        assert D.feature_density(long, "label", points=5).count() == 10
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
