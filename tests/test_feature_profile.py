@@ -113,6 +113,7 @@ def test_value_rows_are_never_broadcast(spark, tmp_path):
     long = spark.read.parquet(str(tmp_path / "long"))
     spark.conf.set("spark.sql.maxBroadcastTableSize", "12m")
     try:
-        assert D.feature_density(long, "label", points=5).count() == 10
+        for bins in (None, 4):
+            assert D.feature_density(long, "label", points=5, bins=bins).count() == 10
     finally:
         spark.conf.unset("spark.sql.maxBroadcastTableSize")
