@@ -115,5 +115,6 @@ def test_value_rows_are_never_broadcast(spark, tmp_path):
     try:
         for bins in (None, 4):
             assert D.feature_density(long, "label", points=5, bins=bins).count() == 10
+        assert D.box_stats(long, ["feature", "label"]).first().n == 300_000
     finally:
         spark.conf.unset("spark.sql.maxBroadcastTableSize")
