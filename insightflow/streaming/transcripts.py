@@ -6,7 +6,8 @@ Three ways to keep the latest valid transcript per record:
   output holds that batch alone (each run replaces the previous output).
 * ``upsert_load`` — each run merges its new rows into stored state by record id, so the output
   holds the latest valid version of every record seen since the first mark. The state lies in
-  buckets by id, and a run rewrites only the buckets that its rows fall into.
+  buckets by id, each a few parts of growing size. A run adds a part to the buckets that its rows fall
+  into and merges it only with parts no larger than itself, so a small run never rewrites a large state.
 * ``stream_latest`` — Structured Streaming over landed files; the latest version per id lives in
   the streaming aggregation's state, so restarts resume from the checkpoint without loss or
   repeats and late rows are never cut.
@@ -36,9 +37,12 @@ from insightflow.sources.tables import read_raw
 DEFAULT_BOT = "Campus Companion"
 DEFAULT_MARK = dt.datetime(2025, 1, 6, tzinfo=dt.timezone.utc)
 KEY = "id"
-# Buckets of the merged state, fixed when a table is first written; a run rewrites only those it touches.
+# Buckets of the merged state, fixed when a table is first written; a run writes only to those it touches.
 BUCKETS = 16
 CUT_COLUMN = "sinkcreatedon"
+# The folder column of a feed stored by landing day, in days since 1970-01-01 (UTC).
+DAY_COLUMN = "landing_day"
+DAY_MICROS = 86_400_000_000
 FEED_COLUMNS = ("id", "bot_conversationtranscriptid", "bot_conversationtranscriptidname", "content", "sinkcreatedon",
                 "sinkmodifiedon", "modifiedon", "versionnumber")
 # Columns written by the single-batch load.
@@ -88,8 +92,17 @@ def read_mark(spark: SparkSession, root: str, default: dt.datetime = DEFAULT_MAR
     return mark_of(published.latest_commit(spark, root), default)
 
 
+def stored_by_day(feed: DataFrame, path: str) -> DataFrame:
+    """Writes the feed to a new folder by landing day (``DAY_COLUMN``), so that runs read only the days they need."""
+    dated = feed.withColumn(DAY_COLUMN, F.floor(F.unix_micros(CUT_COLUMN) / F.lit(DAY_MICROS)).cast("int"))
+    dated.hint("rebalance", F.col(DAY_COLUMN)).write.partitionBy(DAY_COLUMN).parquet(path)
+    return feed.sparkSession.read.schema(dated.schema).parquet(path)
+
+
 def rows_since(df: DataFrame, mark_micros: int, col: str = CUT_COLUMN) -> DataFrame:
-    """Rows landed strictly after the mark."""
+    """Rows landed strictly after the mark; of a feed stored by day, earlier days are not read."""
+    if col == CUT_COLUMN and DAY_COLUMN in df.columns:
+        df = df.filter(F.col(DAY_COLUMN) >= F.lit(mark_micros // DAY_MICROS))
     return df.filter(F.col(col) > F.timestamp_micros(F.lit(mark_micros)))
 
 
@@ -139,8 +152,11 @@ def incremental_load(spark: SparkSession, source: DataFrame, root: str, bot: str
 
 @dataclass
 class PreparedMerge:
-    """Merged buckets written to a new folder but not yet committed."""
-    buckets: dict[str, str]
+    """Parts of buckets written to a new folder but not yet committed.
+
+    Each bucket lists its parts, oldest first, as ``path`` and ``rows`` (all rows merged into it, copies included).
+    """
+    buckets: dict[str, list[dict]]
     data_path: str
     mark_micros: int
     new_rows: int
@@ -152,19 +168,20 @@ def bucket_of(buckets: int = BUCKETS) -> Column:
     return F.pmod(F.xxhash64(KEY), F.lit(buckets)).cast("int")
 
 
-def read_state(spark: SparkSession, commit: dict, schema: StructType, touched: Iterable[str] | None = None) -> DataFrame:
-    """The latest versions, valid or not, held by all buckets of a commit or by the ``touched`` ones."""
-    kept = [path for number, path in commit["buckets"].items() if touched is None or number in touched]
-    return spark.read.schema(schema).parquet(*kept) if kept else spark.createDataFrame([], schema)
+def read_parts(spark: SparkSession, parts: Iterable[dict], schema: StructType) -> DataFrame:
+    """The versions, valid or not, held by parts of the state; a record is at most once in each part."""
+    paths = [part["path"] for part in parts]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def prepare_upsert(spark: SparkSession, source: DataFrame, root: str, default_mark: dt.datetime = DEFAULT_MARK,
                    replay: DataFrame | None = None, known: dict | None = None, buckets: int = BUCKETS) -> PreparedMerge | None:
-    """Merges new rows into the stored state and writes the buckets that hold their ids to a new folder.
+    """Merges new rows into the stored state and writes new parts of the buckets that hold their ids to a new folder.
 
     New rows are those after the committed mark, plus ``replay`` rows when given (merging rows
-    already merged changes nothing). Returns None when there is nothing new. Buckets without new
-    rows stay where they are, and nothing is visible to readers until ``commit_upsert``.
+    already merged changes nothing). Returns None when there is nothing new. A new part takes in the
+    bucket's last parts as long as they are no larger than itself, so rows are rewritten only into parts
+    at least twice as large and a bucket keeps few parts. Nothing is visible to readers until ``commit_upsert``.
     """
     previous = published.latest_commit(spark, root, known)
     buckets = buckets if previous is None else int(previous["n_buckets"])
@@ -175,13 +192,21 @@ def prepare_upsert(spark: SparkSession, source: DataFrame, root: str, default_ma
     seen = new.groupBy(bucket_of(buckets).alias("bucket")).agg(F.count(F.lit(1)).alias("n"), F.max(F.unix_micros(CUT_COLUMN)).alias("m")).collect()
     if not seen:
         return None
-    touched = {str(r["bucket"]) for r in seen}
-    merged = new if previous is None else new.unionByName(read_state(spark, previous, new.schema, touched))
+    held = {} if previous is None else dict(previous["buckets"])
+    taken, sizes = [], {}
+    for r in seen:
+        bucket, rows = str(r["bucket"]), r["n"]
+        parts = list(held.get(bucket, []))
+        while parts and parts[-1]["rows"] <= rows:
+            taken.append(parts.pop())
+            rows += taken[-1]["rows"]
+        held[bucket], sizes[bucket] = parts, rows
+    merged = new.unionByName(read_parts(spark, taken, new.schema)) if taken else new
     latest = latest_per_key(merged).withColumn("bucket", bucket_of(buckets)).hint("rebalance", F.col("bucket"))
     path = published.new_folder(root)
     latest.write.partitionBy("bucket").parquet(path)
-    kept = {} if previous is None else previous["buckets"]
-    return PreparedMerge(kept | {b: f"{path}/bucket={b}" for b in touched}, path, max([mark, *(r["m"] for r in seen)]), sum(r["n"] for r in seen), previous)
+    held |= {b: [*held[b], {"path": f"{path}/bucket={b}", "rows": rows}] for b, rows in sizes.items()}
+    return PreparedMerge(held, path, max([mark, *(r["m"] for r in seen)]), sum(r["n"] for r in seen), previous)
 
 
 def commit_upsert(spark: SparkSession, root: str, prepared: PreparedMerge, buckets: int = BUCKETS) -> dict:
@@ -196,7 +221,10 @@ def commit_upsert(spark: SparkSession, root: str, prepared: PreparedMerge, bucke
 def read_merged(spark: SparkSession, root: str, schema: StructType, bot: str = DEFAULT_BOT, known: dict | None = None) -> DataFrame:
     """The merged output as of the last commit: the latest version of each record, where that is valid."""
     commit = published.latest_commit(spark, root, known)
-    state = spark.createDataFrame([], schema) if commit is None else read_state(spark, commit, schema)
+    buckets = [] if commit is None else commit["buckets"].values()
+    state = read_parts(spark, [part for parts in buckets for part in parts], schema)
+    if any(len(parts) > 1 for parts in buckets):
+        state = latest_per_key(state)
     return state.filter(is_valid(bot)).select(*MERGED_OUTPUT)
 
 
@@ -281,9 +309,8 @@ def landing_profile(feed: DataFrame) -> DataFrame:
     rows identical to an earlier delivered row of the same day. The day is taken from the epoch
     value, independent of the session time zone.
     """
-    day_micros = 86_400_000_000
-    day = F.floor(F.unix_micros(F.col(CUT_COLUMN)) / F.lit(day_micros)).cast("long")
-    late = (F.unix_micros(F.col(CUT_COLUMN)) - F.unix_micros(F.col("modifiedon"))) > F.lit(day_micros)
+    day = F.floor(F.unix_micros(F.col(CUT_COLUMN)) / F.lit(DAY_MICROS)).cast("long")
+    late = (F.unix_micros(F.col(CUT_COLUMN)) - F.unix_micros(F.col("modifiedon"))) > F.lit(DAY_MICROS)
     per_copy = feed.groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("__copies"))
     per_day = per_copy.groupBy(day.alias("__day")).agg(
         F.sum("__copies").alias("versions"), F.count_distinct(KEY).alias("records"),

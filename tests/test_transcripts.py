@@ -89,6 +89,28 @@ def test_upsert_is_independent_of_run_cuts_and_replays(spark, feed):
     assert T.upsert_load(spark, late, daily)["version"] == after["version"]
 
 
+def test_small_runs_leave_a_large_state_in_place(spark):
+    root = fresh_path(spark, "test-upsert-parts")
+    # made-up transcript versions: a large first load, then one row a day
+    first = spark.createDataFrame([row(f"r{i}", 1, 1, 1) for i in range(40)], SCHEMA)
+    held = T.upsert_load(spark, first, root, buckets=1)["buckets"]["0"]
+    later = spark.createDataFrame([row("r0", day, day, day, content=None if day == 5 else '{"v": 1}') for day in range(2, 6)], SCHEMA)
+    for day in range(2, 6):
+        parts = T.upsert_load(spark, later.filter(F.col("sinkcreatedon") <= F.lit(ts(day))), root)["buckets"]["0"]
+        assert parts[0] == held[0] and len(parts) <= 3
+    # r0's newest version lost its content and hides the version in the first part
+    assert {r.id for r in T.read_merged(spark, root, first.schema).collect()} == {f"r{i}" for i in range(1, 40)}
+
+
+def test_feed_stored_by_day_reads_only_later_days(spark, feed, capsys):
+    by_day = T.stored_by_day(feed, fresh_path(spark, "test-feed-by-day"))
+    mark = T._micros(ts(4)) - 1
+    later = T.rows_since(by_day, mark)
+    assert sorted(map(str, later.select(*feed.columns).collect())) == sorted(map(str, T.rows_since(feed, mark).collect()))
+    later.explain()
+    assert "(landing_day#" in capsys.readouterr().out.split("PartitionFilters: ")[1].split("PushedFilters")[0]
+
+
 def test_stream_restarts_and_batch_boundaries(spark, feed, tmp_path):
     landing = tmp_path / "landing"
     for day in range(1, 6):
