@@ -111,3 +111,22 @@ def test_constant_columns_have_no_spread(spark):
     bandwidth = 0.9 * 0.946 * 1528**-0.2
     density = violin_density(values, ["feature"], points=3).first().density
     assert abs(density - 1 / (bandwidth * (2 * 3.141592653589793) ** 0.5)) < 1e-6
+
+
+def test_students_are_not_sent_through_the_driver(spark, tmp_path):
+    """300,000 persons take little room in a file but a lot as a broadcast table."""
+    number = F.concat(F.lit("s"), F.col("id"))
+    spark.range(300_000).select(number.alias("studentnumber"), F.lit("Peru").alias("countryname"), F.lit(20).alias("age"),
+                                F.lit(True).alias("ischurchmembercmis")).write.parquet(f"{tmp_path}/person.parquet")
+    small = {"contact": "'c' AS contactid, 's7' AS cmc_studentnumber, timestamp'2025-12-31' AS cmc_lastcompletedactivitydate",
+             "lms_student": "'a' AS pw_studentid, 'c' AS pw_contact, timestamp'2025-12-30' AS pw_canvaslastlogin",
+             "course_history": "'h' AS mshied_coursehistoryid, 'c' AS mshied_studentid, 'x' AS mshied_courseidname, '2025 Term 1' AS "
+                               "mshied_academicperiodidname, 'Grade Posted' AS mshied_registrationstatusidname, 90D AS pw_percentagegrade"}
+    for name, columns in small.items():
+        spark.sql(f"SELECT {columns}").write.parquet(f"{tmp_path}/{name}.parquet")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "30m")
+    try:
+        row = R.student_term_aggregates(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert [(r.StudentNumber, r.Age, r.Num_Courses) for r in row] == [("s7", 20, 1)]
