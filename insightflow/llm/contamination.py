@@ -15,15 +15,18 @@ from insightflow.llm.storage import once, stored
 from insightflow.sources.tables import read_raw
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-WORD_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Marks are listed one by one, since the regex engine looks single characters up in a table but tries ranges in turn.
+WORD = "[^" + "".join(f"\\x{c:02X}" for c in range(128) if not chr(c).isalnum()) + "]+"
 # An occurrence is this many consecutive item words: grams of GRAM words, one kept in every window of WINDOW grams.
 SPAN, GRAM, WINDOW = 13, 6, 8
 MIN_SHARE = 20
 
 
 def words(text: Column) -> Column:
-    return F.regexp_extract_all(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), F.lit(WORD), F.lit(0))
+    """Words with A to Z in lower case, and no other letters; ``lower`` does the same, only faster, where all is ASCII."""
+    text = F.coalesce(text, F.lit(""))
+    lowered = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
+    return F.regexp_extract_all(lowered, F.lit(WORD), F.lit(0))
 
 
 def _grams(tokens: str, length: int) -> Column:
@@ -119,7 +122,7 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     step = lambda s, r: F.struct((s["n"] + F.greatest(r["end"] - F.greatest(r["start"], s["to"]), F.lit(0))).alias("n"), F.greatest(s["to"], r["end"]).alias("to"))
     covered = spans.select("row_key", F.aggregate("spans", F.struct(F.lit(0).alias("n"), F.lit(0).alias("to")), step, lambda s: s["n"]).alias("hit"))
     named = runs.groupBy("row_key").agg(F.collect_set(F.col("item_id").cast("string")).alias("item_ids"))
-    n_words = F.coalesce(F.regexp_count("text", F.lit(WORD_ANY_CASE)), F.lit(0)).cast("long")
+    n_words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     result = (keyed.select("doc_id", "row_key", n_words.alias("n_words")).join(covered, "row_key", "left").join(named, "row_key", "left")
               .withColumn("n_hit", F.coalesce("hit", F.lit(0)).cast("long")))
     ids = F.array_join(F.array_sort(F.coalesce("item_ids", F.expr("array()").cast("array<string>"))), ",")

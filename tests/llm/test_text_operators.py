@@ -63,6 +63,28 @@ def test_contamination_of_long_and_short_items(spark):
     assert got[5].items_sha256 == hashlib.sha256(b"8").hexdigest()
 
 
+@pytest.mark.parametrize("shortest", [13, 1])
+def test_contamination_equals_a_search_at_every_place(spark, shortest):
+    # made-up texts of few words, so that runs repeat, cross from text to text and end at edges
+    rng = np.random.default_rng(shortest)
+    pick = lambda n: [str(w) for w in rng.choice(["a", "B", "été", "日本", "7", "x"], n)]
+    items = [pick(n) for n in (13, 14, 30, 50)] + [pick(n) for n in (1, 3, 7, 12) if n >= shortest]
+    texts = [pick(rng.integers(0, 12)) + items[i % len(items)][i % 3 :] + pick(rng.integers(0, 40)) for i in range(60)] + [[], ["a"], items[0][:7], items[0][7:]]
+    got = contamination.contamination(documents(spark, ["-".join(t) for t in texts]), spark.createDataFrame([(i, ", ".join(t)) for i, t in enumerate(items)], "item_id long, text string"))
+    got = {r.doc_id: (r.n_words, r.n_hit, r.n_items) for r in got.collect()}
+    lower = lambda words: [w.replace("B", "b") for w in words]
+    for i, text in enumerate(map(lower, texts)):
+        hit, found = set(), set()
+        for k, item in enumerate(map(lower, items)):
+            n = min(13, len(item))
+            windows = {tuple(item[j : j + n]) for j in range(len(item) - n + 1)}
+            for at in range(len(text) - n + 1):
+                if tuple(text[at : at + n]) in windows:
+                    hit.update(range(at, at + n))
+                    found.add(k)
+        assert got[i] == (len(text), len(hit), len(found))
+
+
 def test_similar_groups_follow_links(spark):
     base = [f"w{i}" for i in range(200)]
     edited = [[*base[:k], "new", *base[k + 1 :]] for k in (20, 90)] + [[*base[:20], "new", *base[21:60], "more", *base[61:]]]
