@@ -36,9 +36,14 @@ def fit_logistic(train: DataFrame, label: str, weight: str, c: float = 1.0, max_
 
 def fit_random_forest(train: DataFrame, label: str, weight: str, trees: int = 200, depth: int = 12,
                       seed: int = 42) -> Model:
-    """Weighted random forest with square-root feature sampling per split."""
+    """Weighted random forest with square-root feature sampling per split.
+
+    Deep trees are grown in many passes over the rows. The node that each row has reached in every tree
+    is kept between passes, so no pass walks down all trees again.
+    """
     rf = RandomForestClassifier(featuresCol=FEATURES_COL, labelCol=label, weightCol=weight, numTrees=trees,
-                                maxDepth=depth, featureSubsetStrategy="sqrt", seed=seed, maxBins=64)
+                                maxDepth=depth, featureSubsetStrategy="sqrt", seed=seed, maxBins=64,
+                                cacheNodeIds=True)
     return rf.fit(train)
 
 

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import functools
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -273,10 +275,17 @@ def churn_model_comparison(spark: SparkSession, base: str) -> DataFrame:
         "deep_boosting": lambda: M.fit_gradient_boosting(train, LABEL, "weight", rounds=100, depth=6, rate=0.3,
                                                          seed=SEED, max_bins=256),
     }
-    parts = []
-    for name in CANDIDATES:
+
+    def scores(name: str) -> DataFrame:
         scored = M.score(fits[name](), test).select(F.col(LABEL).alias("y"), "p1")
         scored = scored.withColumn("prediction", F.when(F.col("p1") >= 0.5, 1).otherwise(0))
+        return publish(scored, fresh_path(spark, f"churn_{name}_scores"))
+
+    # Boosting runs one short job after another, which leaves most cores to the other fits.
+    with ThreadPool(len(CANDIDATES)) as pool:
+        results = pool.map(inheritable_thread_target(spark)(scores), CANDIDATES)
+    parts = []
+    for name, scored in zip(CANDIDATES, results):
         metrics = E.binary_metrics(scored)
         auc = E.roc_auc(scored).select("auc").scalar()
         parts.append(metrics.select(F.lit(name).alias("model"), "accuracy", "precision", "recall", "f1",

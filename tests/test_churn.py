@@ -1,4 +1,5 @@
 import math
+import threading
 
 import numpy as np
 import pytest
@@ -113,3 +114,26 @@ def test_batched_tree_shap_equals_row_by_row():
         one = np.zeros(3)
         tree_shap(tree, xs[r], one, 2.0)
         assert np.allclose(one, batch[r], atol=1e-12)
+
+
+def test_forest_keeps_reached_nodes_between_passes(spark):
+    rng = np.random.default_rng(4)
+    rows = [(*map(float, x), int(x.sum() + rng.normal() > 0), 1.0) for x in rng.normal(size=(300, 3))]
+    train = M.assemble(spark.createDataFrame(rows, "a double, b double, c double, y int, weight double"), "abc")
+    model = M.fit_random_forest(train, "y", "weight", trees=5)
+    assert model.getOrDefault("cacheNodeIds")
+    assert model.numFeatures == 3 and model.getNumTrees == 5
+
+
+def test_compared_models_are_fitted_side_by_side(spark, small_base, monkeypatch):
+    # Every fit waits until all four have begun.
+    begun, fit = threading.Barrier(len(C.CANDIDATES), timeout=60), M.fit_logistic
+
+    def waiting(train, label, weight, **_):
+        begun.wait()
+        return fit(train, label, weight)
+
+    for name in ("fit_logistic", "fit_random_forest", "fit_gradient_boosting"):
+        monkeypatch.setattr(M, name, waiting)
+    rows = C.churn_model_comparison(spark, small_base).collect()
+    assert sorted(r.model for r in rows) == sorted(C.CANDIDATES) and [r["rank"] for r in sorted(rows, key=lambda r: r.model)] == [1, 2, 3, 4]
