@@ -3,10 +3,11 @@
 Strings are sampled so that any two equal passages of ``PASSAGE`` bytes hold a sampled one at the
 same offset: of the strings of ``HEAD`` bytes inside a passage, the leftmost with the smallest
 fingerprint, its head. No suffix array is built: heads are compared for equality only, since sorting
-the text behind every sampled place would store the input several times. Each batch of heads is
-joined with the levels of earlier batches, and levels of equal size are merged into one. Places
-whose heads occur again are then compared over all passages that they stand for. Fingerprints of
-128 bits decide on equality.
+the text behind every sampled place would store the input several times. Each batch of heads makes a
+level, and levels of equal size are merged into one; a head that meets itself occurs again. Where
+texts around such a head differ, the pieces of text are brought together by head and compared passage
+by passage; heads with very many different pieces have their passages counted over the whole cluster
+instead. Fingerprints of 128 bits decide on equality.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ PASSAGE = 200
 HEAD = 100
 BATCHES = 4
 SLICE = 1 << 18
-COMPARED = 4096
+# Heads with more different pieces of text than this are not compared in one place.
+MOST_PIECES = 1000
 PLACE = "row long, first int, last int, head long, block long"
 
 
@@ -84,41 +86,76 @@ def _places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame(dict(zip(("row", "first", "last", "head", "block"), map(np.concatenate, zip(*found)))))
 
 
-def _passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The fingerprints of all passages that the listed places stand for."""
+def _passages(pieces: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All passages of the pieces: the number of the piece, the start within it and the fingerprint."""
+    starts, longest = np.arange(PASSAGE - HEAD + 1), 2 * PASSAGE - HEAD
+    data = np.frombuffer(b"".join(piece.ljust(longest, b"\0") for piece in pieces["piece"]), np.uint8).reshape(-1, longest)
+    sums = _sums(data)
+    prints = _mixed((sums[:, PASSAGE:] - sums[:, : len(starts)]) * INVERSES[: len(starts)])
+    piece, start = np.nonzero(starts <= (pieces["last"] - pieces["first"]).to_numpy()[:, None])
+    return piece, start, prints[piece, start].view(np.int64)
+
+
+def _listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row for every passage of the pieces."""
     for batch in batches:
-        for row, text, places in zip(batch["row"], batch["text"], batch["places"]):
-            data = np.append(np.frombuffer(text, np.uint8), np.zeros(2 * PASSAGE, np.uint8))
-            for at in range(0, len(places), COMPARED):
-                first, last, head, single = map(np.array, zip(*((p["first"], p["last"], p["head"], p["single"]) for p in places[at : at + COMPARED])))
-                starts = np.arange(PASSAGE - HEAD + 1)
-                sums = _sums(data[first[:, None] + np.arange(PASSAGE + len(starts) - 1)])
-                prints = _mixed((sums[:, PASSAGE:] - sums[:, : len(starts)]) * INVERSES[: len(starts)])
-                place, start = np.nonzero(starts <= (last - first)[:, None])
-                yield pd.DataFrame({"head": head[place], "passage": prints[place, start].view(np.int64), "row": row,
-                                    "start": first[place] + start, "single": single[place]})
+        for at in range(0, len(batch), MOST_PIECES):
+            pieces = batch.iloc[at : at + MOST_PIECES]
+            piece, start, prints = _passages(pieces)
+            row, first, head, single = (pieces[c].to_numpy()[piece] for c in ("row", "first", "head", "single"))
+            yield pd.DataFrame({"head": head, "passage": prints, "row": row, "start": first + start, "single": single})
+
+
+def _shared(pieces: pd.DataFrame) -> pd.DataFrame:
+    """Spans of the single pieces whose passages also occur in another piece with the same head."""
+    piece, start, prints = _passages(pieces)
+    head = pieces["head"].to_numpy()[piece]
+    order = np.lexsort((head, prints))
+    equal = (np.diff(prints[order]) == 0) & (np.diff(head[order]) == 0)
+    again = np.zeros(len(order), bool)
+    again[order[1:][equal]] = again[order[:-1][equal]] = True
+    again &= pieces["single"].to_numpy()[piece]
+    piece, start = piece[again], start[again]
+    # Passages that start side by side make one span.
+    begins = np.flatnonzero((np.diff(piece, prepend=-1) != 0) | (np.diff(start, prepend=-1) != 1))
+    ends = np.append(begins[1:], len(piece))[: len(begins)] - 1
+    row, first = (pieces[c].to_numpy()[piece[begins]] for c in ("row", "first"))
+    return pd.DataFrame({"row": row, "first": first + start[begins], "end": first + start[ends] + PASSAGE})
+
+
+def _shared_by_head(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``_shared`` for pieces that come in the order of their heads."""
+    held = None
+    for batch in batches:
+        held = batch if held is None else pd.concat([held, batch])
+        open_head = held["head"] == held["head"].iloc[-1]
+        if not open_head.all():
+            yield _shared(held[~open_head])
+            held = held[open_head]
+    if held is not None:
+        yield _shared(held)
+
+
+def _merged(levels: list[DataFrame]) -> DataFrame:
+    """The heads of all levels, each once; one that several levels hold occurs again."""
+    return reduce(DataFrame.unionByName, levels).groupBy("head").agg((F.max("again") | (F.count("*") > 1)).alias("again"))
 
 
 class HeadLevels:
-    """Stored tables of distinct heads, the largest first; none has the size of another."""
+    """Stored tables of distinct heads, the largest first; those of equal size are merged before the next is added."""
 
     def __init__(self) -> None:
         self.levels: list[tuple[int, DataFrame]] = []
 
-    def add(self, places: DataFrame) -> DataFrame:
-        """Adds a batch and returns the heads that it holds more than once or shares with earlier batches."""
-        array = stored(places.groupBy("head").agg((F.count("*") > 1).alias("again")).sortWithinPartitions("head"), "head-level")
-        found = [array.where("again").select("head")]
-        found += [array.join(level.select("head"), "head", "left_semi").select("head") for _, level in self.levels]
-        size, equal = 1, [array]
-        while self.levels and self.levels[-1][0] == size:
-            equal.append(self.levels.pop()[1])
-            size *= 2
-        if size > 1:
-            merged = reduce(DataFrame.unionByName, equal).groupBy("head").agg(F.max("again").alias("again"))
-            array = stored(merged.sortWithinPartitions("head"), "head-level")
-        self.levels.append((size, array))
-        return stored(reduce(DataFrame.unionByName, found).distinct(), "repeated-heads")
+    def add(self, places: DataFrame) -> None:
+        while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
+            (size, one), (_, other) = self.levels.pop(), self.levels.pop()
+            self.levels.append((2 * size, stored(_merged([one, other]), "head-level")))
+        self.levels.append((1, stored(places.groupBy("head").agg((F.count("*") > 1).alias("again")), "head-level")))
+
+    def repeated(self) -> DataFrame:
+        """The heads that occur more than once in all that was added."""
+        return _merged([level for _, level in self.levels]).where("again").select("head")
 
 
 def repeated_spans(texts: DataFrame, batches: int = BATCHES) -> DataFrame:
@@ -127,19 +164,26 @@ def repeated_spans(texts: DataFrame, batches: int = BATCHES) -> DataFrame:
     Places whose passages all occur again in one piece are settled by one fingerprint; only where
     texts begin to differ are single passages compared, one copy for each distinct piece.
     """
-    places, arrays = stored(texts.mapInPandas(_places, PLACE), "places"), HeadLevels()
-    heads = [arrays.add(places.where(F.pmod("row", F.lit(batches)) == i)) for i in range(batches)]
-    again = stored(places.join(reduce(DataFrame.unionByName, heads).distinct(), "head", "left_semi"), "repeated-places")
-    blocks = stored(again.groupBy("head", "block").agg(F.count("*").alias("n"), F.min(F.struct("row", "first", "last")).alias("place")), "blocks")
+    places, levels = stored(texts.mapInPandas(_places, PLACE), "places", compression="zstd"), HeadLevels()
+    for i in range(batches):
+        levels.add(places.where(F.pmod("row", F.lit(batches)) == i))
+    again = stored(places.join(stored(levels.repeated(), "repeated-heads"), "head", "left_semi"), "repeated-places", compression="zstd")
+    blocks = stored(again.groupBy("head", "block").agg(F.count("*").alias("n"), F.min(F.struct("row", "first", "last")).alias("place")), "blocks", compression="zstd")
     whole = again.join(blocks.where("n > 1").select("head", "block"), ["head", "block"], "left_semi")
 
-    varied = blocks.groupBy("head").agg(F.count("*").alias("kinds")).where("kinds > 1").select("head")
-    compared = blocks.join(varied, "head", "left_semi").select("place.*", "head", (F.col("n") == 1).alias("single"))
-    by_row = compared.groupBy("row").agg(F.collect_list(F.struct("first", "last", "head", "single")).alias("places"))
-    passages = stored(texts.join(by_row, "row").mapInPandas(_passages, "head long, passage long, row long, start int, single boolean"), "passages")
+    varied = blocks.groupBy("head").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    compared = blocks.join(varied, "head").select("place.*", "head", (F.col("n") == 1).alias("single"), (F.col("kinds") > MOST_PIECES).alias("many"))
+    by_row = compared.groupBy("row").agg(F.collect_list(F.struct("first", "last", "head", "single", "many")).alias("places"))
+    piece = lambda p: F.substring("text", p["first"] + 1, p["last"] - p["first"] + PASSAGE)
+    cut = F.transform("places", lambda p: F.struct(p["first"].alias("first"), p["last"].alias("last"), p["head"].alias("head"),
+                                                   p["single"].alias("single"), p["many"].alias("many"), piece(p).alias("piece")))
+    pieces = stored(texts.join(by_row, "row").select("row", F.explode(cut).alias("cut")).select("row", "cut.*"), "pieces", compression="zstd")
+    near = pieces.where("not many").repartition("head").sortWithinPartitions("head").mapInPandas(_shared_by_head, "row long, first int, end int")
+
+    passages = stored(pieces.where("many").mapInPandas(_listed, "head long, passage long, row long, start int, single boolean"), "passages")
     common = passages.groupBy("head", "passage").agg(F.count("*").alias("n")).where("n > 1").select("head", "passage")
     parts = passages.where("single").join(common, ["head", "passage"], "left_semi")
-    return whole.select("row", "first", (F.col("last") + PASSAGE).alias("end")).unionByName(
+    return whole.select("row", "first", (F.col("last") + PASSAGE).alias("end")).unionByName(near).unionByName(
         parts.select("row", F.col("start").alias("first"), (F.col("start") + PASSAGE).alias("end")))
 
 
@@ -166,7 +210,7 @@ def without_repeats(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     text is empty, and rows that repeat a doc_id are documents of their own.
     """
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    texts = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), text.alias("text")), "texts")
+    texts = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), text.alias("text")), "texts", compression="zstd")
     spans = repeated_spans(texts.select("row", "text"), batches)
     spans = spans.groupBy("row").agg(F.collect_list("first").alias("firsts"), F.collect_list("end").alias("ends"))
     return texts.join(spans, "row", "left").drop("row").mapInPandas(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+from insightflow.llm import repeated_passages
 from insightflow.llm.repeated_passages import PASSAGE, SLICE, without_repeats
 
 
@@ -50,6 +51,14 @@ def test_removes_what_a_full_count_removes(spark):
     assert [found[i] for i in range(len(texts))] == expected(texts)
 
 
+def test_heads_with_very_many_pieces_give_the_same(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "MOST_PIECES", 3)
+    texts = made_up_texts()
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in without_repeats(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == expected(texts)
+
+
 def test_empty_table_and_repeated_ids(spark):
     schema = "doc_id long, text string"
     assert without_repeats(spark.createDataFrame([], schema)).count() == 0
